@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LONG_MIN = -(2 ** 63)
+_ORDER_FLOOR = -(2 ** 62)  # below any real order value, with room for range-frame arithmetic
 
 
 def previous_row(df: DataFrame, part: list[str], order: list[str], carry: list[str],
@@ -57,7 +57,7 @@ def max_before(df: DataFrame, part: list[str], order: str, value: str, bucket: C
                .filter(F.col("_earlier").isNotNull()))
     other = [c for c in data.columns if c not in set(part) | {order, value, "_bucket", "_synthetic"}]
     synthetic = earlier.select(
-        *part, "_bucket", F.lit(_LONG_MIN).cast("long").alias(order),
+        *part, "_bucket", F.lit(_ORDER_FLOOR).cast("long").alias(order),
         F.col("_earlier").cast(data.schema[value].dataType).alias(value),
         *[F.lit(None).cast(data.schema[c].dataType).alias(c) for c in other],
         F.lit(True).alias("_synthetic"))
