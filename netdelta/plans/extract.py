@@ -174,9 +174,18 @@ def extract_active_entities(store: ChangeStore, feed: DataFrame, tracked: DataFr
     store.append_runs(_run_rows(written, entities.select("entity_id", "run_id"), started,
                                 processed, attempt, job_id))
     entities.unpersist()
+    return job_items(store, job_id)
+
+
+def job_items(store: ChangeStore, job_id: str) -> DataFrame:
+    """Committed items of every run a job logged, reading only that job's attempt folders."""
     mine = store.store_runs().filter(F.col("job_id") == job_id).select("entity_id", "run_id", "attempt")
-    return (store.raw_items().join(mine, ["entity_id", "run_id", "attempt"], "left_semi")
-            .select(*ITEM_OUT))
+    attempts = [r[0] for r in mine.select("attempt").distinct().collect()]
+    parts = [store.raw_items(a) for a in attempts] or [store.raw_items().limit(0)]
+    items = parts[0]
+    for part in parts[1:]:
+        items = items.unionByName(part)
+    return items.join(mine, ["entity_id", "run_id", "attempt"], "left_semi").select(*ITEM_OUT)
 
 
 def reload_entity(store: ChangeStore, feed: DataFrame, tracked: DataFrame, table_keys: DataFrame,

@@ -3,13 +3,15 @@
 Layout under the store root::
 
     run_log/                      one row per run (appended)
-    item_log/entity_id=E/run_id=R/attempt=A/   items of one attempt of one run
+    item_log/attempt=A/entity_id=E/run_id=R/   items of one run, written by attempt A
     expiry/                       highest expired version per entity (appended)
     errors/, quarantine/, late_rows/, loaded_documents/   appended reports
     snapshots/<name>/generation=N/   whole-table snapshots (journal, registry)
 
 Commit protocol.  A run writes its items under a fresh ``attempt`` folder
-first and appends its run row last; the run row names the attempt.  Readers
+first and appends its run row last; the run row names the attempt.  The
+attempt is the top folder level, so a job adds one folder per (entity, run)
+it logs and reads back its own items by listing only its attempt folder.  Readers
 join items to run rows on ``(entity_id, run_id, attempt)``, so the items of an
 attempt that died before its run row are never visible, and a retry simply
 writes a new attempt.  Nothing is deleted or overwritten in place, which also
@@ -116,22 +118,29 @@ class ChangeStore:
 
     # ------------------------------------------------------------ item log
     def write_items(self, items: DataFrame) -> None:
-        """Append items, which carry ``attempt``, partitioned by entity, run and attempt."""
+        """Append items, which carry ``attempt``, under ``attempt/entity_id/run_id`` folders."""
+        # Clustered by (entity, run) so each folder gets few files; an explicit
+        # partition count keeps adaptive execution from folding a small output
+        # into one task that would then write every folder alone.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         (items.select(*ITEM_COLUMNS, "attempt")
-         .repartition("entity_id", "run_id")
-         .write.mode("append").partitionBy("entity_id", "run_id", "attempt")
+         .repartition(tasks, "entity_id", "run_id")
+         .write.mode("append").partitionBy("attempt", "entity_id", "run_id")
          .parquet(self.path("item_log")))
 
-    def raw_items(self) -> DataFrame:
-        location = self.path("item_log")
-        schema = T.StructType([f for f in ITEM_LOG_SCHEMA.fields
-                               if f.name not in ("entity_id", "run_id")]
-                              + [T.StructField("entity_id", T.LongType()),
-                                 T.StructField("run_id", T.LongType()),
-                                 T.StructField("attempt", T.StringType())])
+    _RAW_ITEM_SCHEMA = T.StructType(
+        [f for f in ITEM_LOG_SCHEMA.fields if f.name not in ("entity_id", "run_id")]
+        + [T.StructField("attempt", T.StringType()), T.StructField("entity_id", T.LongType()),
+           T.StructField("run_id", T.LongType())])
+
+    def raw_items(self, attempt: str | None = None) -> DataFrame:
+        """Item rows as written, of every attempt or of one."""
+        base = self.path("item_log")
+        location = f"{base}/attempt={attempt}" if attempt else base
         if not self.paths.exists(location):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(location)
+            return self.spark.createDataFrame([], self._RAW_ITEM_SCHEMA)
+        return (self.spark.read.schema(self._RAW_ITEM_SCHEMA).option("basePath", base)
+                .parquet(location))
 
     def items(self) -> DataFrame:
         """Committed items: those whose attempt has a run row."""
@@ -140,7 +149,7 @@ class ChangeStore:
         return own.select(*ITEM_COLUMNS)
 
     def attempt_items(self, attempt: str) -> DataFrame:
-        return self.raw_items().filter(F.col("attempt") == attempt).select(*ITEM_COLUMNS)
+        return self.raw_items(attempt).select(*ITEM_COLUMNS)
 
     # ------------------------------------------------------------ reports
     def append(self, name: str, rows: DataFrame) -> None:
