@@ -25,6 +25,7 @@ from netdelta.functions.sizing import bounded
 from netdelta.operators.lag import entity_state
 from netdelta.operators.netchange import live_keys, net_changes
 from netdelta.plans.store import ChangeStore, ReloadRequired, new_attempt
+from netdelta.session import ensure_checkpoint_dir
 from netdelta.sources.feed import KEY_COLUMNS, valid_rows
 
 ITEM_OUT = ["entity_id", "run_id", "version", "operation", "context", "key_json"]
@@ -165,7 +166,9 @@ def extract_active_entities(store: ChangeStore, feed: DataFrame, tracked: DataFr
                 .join(done, "entity_id", "left_anti")
                 .withColumn("run_id", F.col("last_run_id") + 1)
                 .select("entity_id", "watermark", "run_id", "name_1", "name_2"))
-    entities = entities.cache()
+    # Fixed before the run log is appended to (it is computed from the run log).
+    ensure_checkpoint_dir(store.spark)
+    entities = entities.checkpoint(eager=True)
     items = pending_items(feed, entities, tracked).select(
         "entity_id", "run_id", "version", "operation", "context", "key_json",
         F.lit(attempt).alias("attempt"))
@@ -173,7 +176,6 @@ def extract_active_entities(store: ChangeStore, feed: DataFrame, tracked: DataFr
     written = store.attempt_items(attempt)
     store.append_runs(_run_rows(written, entities.select("entity_id", "run_id"), started,
                                 processed, attempt, job_id))
-    entities.unpersist()
     return job_items(store, job_id)
 
 

@@ -18,6 +18,7 @@ from netdelta.plans import extract
 from netdelta.plans.document_jobs import load_documents
 from netdelta.plans.ingest import ingest_batch, read_journal
 from netdelta.plans.store import ChangeStore, new_attempt
+from netdelta.session import ensure_checkpoint_dir
 from netdelta.sources.feed import CHANGE_ID, KEY_COLUMNS, distinct_changes, valid_rows
 from netdelta.sources.tables import FEED_SCHEMA, SCHEMAS
 
@@ -122,15 +123,18 @@ def stream_change_counts(stream: DataFrame, store: ChangeStore, checkpoint: str)
     they touch are recounted, and those hour partitions of ``hourly_counts``
     are replaced (dynamic partition overwrite).
     """
+    ensure_checkpoint_dir(store.spark)
+
     def handle(batch: DataFrame, _batch_id: int) -> None:
         rows = valid_rows(batch).withColumn(
             "hour", F.date_trunc("hour", "commit_ts").cast("timestamp_ntz"))
         fresh = distinct_changes(rows).select(*[f.name for f in SEEN_SCHEMA.fields])
         seen = store.read("seen_changes", SEEN_SCHEMA)
-        new = fresh.join(seen.select(*CHANGE_ID), _null_safe(fresh, seen, CHANGE_ID), "left_anti")
+        new = (fresh.join(seen.select(*CHANGE_ID), _null_safe(fresh, seen, CHANGE_ID), "left_anti")
+               .checkpoint(eager=True))
+        hours = [r[0] for r in new.select("hour").distinct().collect()]
         new.repartition("hour").write.mode("append").partitionBy("hour") \
             .parquet(store.path("seen_changes"))
-        hours = [r[0] for r in new.select("hour").distinct().collect()]
         if not hours:
             return
         touched = store.read("seen_changes", SEEN_SCHEMA).filter(F.col("hour").isin(hours))
@@ -176,6 +180,7 @@ def stream_pending_monitor(stream: DataFrame, store: ChangeStore, tracked: DataF
     A batch whose id is not above the last snapshot's is a replay and skipped.
     """
     spark = store.spark
+    ensure_checkpoint_dir(spark)
     auth = spark.createDataFrame([], "source_id long, retention_hours int")
     state = entity_state(tracked, auth, runs).filter(F.col("active")) \
         .select("entity_id", "watermark")
@@ -190,16 +195,19 @@ def stream_pending_monitor(stream: DataFrame, store: ChangeStore, tracked: DataF
         previous = store.snapshot("pending_monitor")
         if previous is not None and previous.agg(F.max("batch_id")).first()[0] >= batch_id:
             return
+        # Frames that read the tables this batch appends to are checkpointed
+        # before the append: a cached frame would be recomputed against the
+        # appended table (appends refresh cached plans over their path).
         rows = valid_rows(batch).join(bounded(start, tracked), "entity_id", "inner").persist()
         top = rows.groupBy("entity_id").agg(F.max("version").alias("_top"))
         fresh = rows.filter(F.col("version") > F.col("watermark")).select(*CHANGE_ID).distinct()
         seen = store.read("pending_changes", change_schema)
-        new = fresh.join(seen, _null_safe(fresh, seen, CHANGE_ID), "left_anti").persist()
-        new.write.mode("append").parquet(store.path("pending_changes"))
+        new = fresh.join(seen, _null_safe(fresh, seen, CHANGE_ID), "left_anti").checkpoint(eager=True)
         keys_seen = store.read("pending_keys", key_schema)
         new_keys = new.select(*KEY_COLUMNS).distinct()
-        new_keys = new_keys.join(keys_seen, _null_safe(new_keys, keys_seen, KEY_COLUMNS), "left_anti") \
-            .persist()
+        new_keys = new_keys.join(keys_seen, _null_safe(new_keys, keys_seen, KEY_COLUMNS),
+                                 "left_anti").checkpoint(eager=True)
+        new.write.mode("append").parquet(store.path("pending_changes"))
         new_keys.write.mode("append").parquet(store.path("pending_keys"))
         delta = (start.select("entity_id")
                  .join(new.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_rows")), "entity_id", "left")
@@ -217,8 +225,7 @@ def stream_pending_monitor(stream: DataFrame, store: ChangeStore, tracked: DataF
                           F.greatest("feed_version", "_top").cast("long").alias("feed_version"),
                           F.lit(batch_id).cast("long").alias("batch_id")))
         store.write_snapshot("pending_monitor", merged)
-        for df in (rows, new, new_keys):
-            df.unpersist()
+        rows.unpersist()
 
     _run(stream, handle, checkpoint, "pending_monitor")
     result = store.snapshot("pending_monitor")
