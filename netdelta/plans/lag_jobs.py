@@ -43,6 +43,10 @@ SELECT wm.entity_id, wm.watermark, top.feed_version, coalesce(p.pending_rows, 0)
 FROM wm LEFT JOIN p USING (entity_id) LEFT JOIN top USING (entity_id) WHERE wm.active"""
 
 
+PENDING_MONITOR_SQL = f"""
+SELECT entity_id, pending_keys, pending_rows, feed_version FROM ({EXTRACTION_LAG_SQL})"""
+
+
 def net_change_counts(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     return lag.net_change_counts(valid_rows(t.row_changes), t.extract_runs, t.tracked_tables,
