@@ -11,18 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netdelta.functions.sizing import bounded
 from netdelta.operators.ordering import max_before, previous_row
 from netdelta.sources.feed import CHANGE_ID, KEY_COLUMNS, distinct_changes, problem_reason
 
 # Width of the version slices in which per-key order is resolved, and of the
-# arrival-time slices (microseconds) for arrival order.
+# arrival-time slices (microseconds) in which arrival order is resolved.  One
+# second of one entity's arrivals is the most a single window task sees.
 VERSION_BUCKET = 1_000_000
-ARRIVAL_BUCKET_MICROS = 60 * 1_000_000
+ARRIVAL_BUCKET_MICROS = 1_000_000
 
 
 def invalid_feed_rows(feed: DataFrame, tracked: DataFrame) -> DataFrame:
     known = tracked.select("entity_id").distinct().withColumn("_known", F.lit(True))
-    rows = feed.join(known, "entity_id", "left")
+    rows = feed.join(bounded(known, tracked), "entity_id", "left")
     reason = problem_reason(F.coalesce(F.col("_known"), F.lit(False)))
     return (rows.select("entity_id", "key_1", "version", "seq", "operation", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))

@@ -12,7 +12,17 @@ from netdelta.operators.ordering import assign_ranges
 from netdelta.operators.runs import distinct_runs, watermark_history
 from netdelta.sources.feed import KEY_COLUMNS, distinct_changes
 
-VERSION_SLICE = 1_000_000
+# Number of slices the version axis is cut into for the run-range join: each
+# range explodes into at most this many slice rows, whatever the version span.
+VERSION_SLICES = 4096
+
+
+def slice_width(ranges: DataFrame, low: str, high: str) -> int:
+    """Slice width that cuts the ranges' version span into ``VERSION_SLICES`` parts."""
+    span = ranges.agg(F.min(low), F.max(high)).first()
+    if span[0] is None:
+        return 1
+    return max(1, -(-(span[1] - span[0]) // VERSION_SLICES))
 
 
 def keyed(rows: DataFrame, table_keys: DataFrame) -> DataFrame:
@@ -90,7 +100,8 @@ def expected_run_items(runs: DataFrame, valid: DataFrame, table_keys: DataFrame)
         distinct_runs(runs).select("entity_id", "run_id", "version"), ["entity_id", "run_id"])
         .filter(F.col("version").isNotNull())
         .select("entity_id", "run_id", F.col("before").alias("_lo"), F.col("version").alias("_hi")))
-    in_run = assign_ranges(valid, history, ["entity_id"], "version", "_lo", "_hi", VERSION_SLICE)
+    in_run = assign_ranges(valid, history, ["entity_id"], "version", "_lo", "_hi",
+                           slice_width(history, "_lo", "_hi"))
     changes = net_changes(in_run, keys=[*KEY_COLUMNS, "run_id"])
     return log_items(changes, table_keys)
 

@@ -122,6 +122,7 @@ def version_runs(versions: DataFrame, per_run: int) -> DataFrame:
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     local = ranged.withColumn("_local", F.row_number().over(
         Window.partitionBy("_part").orderBy("version")))
+    # One offset row per shuffle partition: bounded by a setting, not by the data.
     return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
             .select("version", F.ceil((F.col("_offset") + F.col("_local")) / per_run)
                     .cast("long").alias("run_no")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netdelta.functions.sizing import bounded
 from netdelta.plans.store import ChangeStore
 from netdelta.session import new_work_dir
 from netdelta.sources.feed import CHANGE_ID, distinct_changes, normalized_operation, problem_reason
@@ -31,7 +32,7 @@ def _null_safe(left: DataFrame, right: DataFrame, cols) -> list:
 def split_feed(feed: DataFrame, tracked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with normalized operation, invalid rows with reason)."""
     known = tracked.select("entity_id").distinct().withColumn("_known", F.lit(True))
-    rows = feed.join(F.broadcast(known), "entity_id", "left")
+    rows = feed.join(bounded(known, tracked), "entity_id", "left")
     reason = problem_reason(F.coalesce(F.col("_known"), F.lit(False)))
     marked = rows.withColumn("reason", reason).drop("_known")
     valid = (marked.filter(F.col("reason").isNull())
