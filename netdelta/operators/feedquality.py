@@ -62,15 +62,30 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
             .select(*CHANGE_ID, "overtaken_by", delay.alias("delay_seconds")))
 
 
+ORDER_KEY = ["entity_id", "key_1", "_k2", "_k2_null"]
+
+
+def ordered_changes(valid: DataFrame) -> DataFrame:
+    """Distinct changes, hash partitioned on ``(key, version slice)``.
+
+    ``_k2`` / ``_k2_null`` stand in for the nullable second key column so that
+    joins on the key keep this partitioning; ``_slice`` bounds the rows one
+    window task sees for a hot key.
+    """
+    rows = (valid.select(*CHANGE_ID, "operation", "ingested_at")
+            .withColumn("_k2", F.coalesce(F.col("key_2"), F.lit("")))
+            .withColumn("_k2_null", F.col("key_2").isNull())
+            .withColumn("_slice", F.floor(F.col("version") / VERSION_BUCKET)))
+    return distinct_changes(rows, cluster_by=[*ORDER_KEY, "_slice"])
+
+
 def with_previous_change(changes: DataFrame) -> DataFrame:
-    """Distinct changes with ``prev_operation`` and ``prev_version`` of the same key."""
-    return previous_row(changes, list(KEY_COLUMNS), ["version", "seq"], ["operation", "version"],
-                        F.floor(F.col("version") / VERSION_BUCKET))
+    """Changes from :func:`ordered_changes` with ``prev_operation`` and ``prev_version``."""
+    return previous_row(changes, ORDER_KEY, ["version", "seq"], ["operation", "version"], "_slice")
 
 
 def lifecycle_violations(valid: DataFrame) -> DataFrame:
-    changes = distinct_changes(valid).select(*CHANGE_ID, "operation")
-    p = with_previous_change(changes)
+    p = with_previous_change(ordered_changes(valid))
     bad = (((F.col("operation") == "I") & F.col("prev_operation").isin("I", "U"))
            | (F.col("operation").isin("U", "D") & (F.col("prev_operation") == "D")))
     return p.filter(bad).select(*CHANGE_ID, "operation",
@@ -81,8 +96,7 @@ def lifecycle_violations(valid: DataFrame) -> DataFrame:
 def key_churn(valid: DataFrame, since: int, until: int) -> DataFrame:
     """Keys deleted and inserted again (a D whose next change is an I) in a range."""
     rows = valid.filter((F.col("version") > since) & (F.col("version") <= until))
-    changes = distinct_changes(rows).select(*CHANGE_ID, "operation")
-    p = with_previous_change(changes)
+    p = with_previous_change(ordered_changes(rows))
     return (p.groupBy(*KEY_COLUMNS).agg(
                 F.count(F.when((F.col("operation") == "I") & (F.col("prev_operation") == "D"), 1))
                 .alias("reinserts"),

@@ -18,31 +18,32 @@ _ORDER_FLOOR = -(2 ** 62)  # below any real order value, with room for range-fra
 
 
 def previous_row(df: DataFrame, part: list[str], order: list[str], carry: list[str],
-                 bucket: Column, prefix: str = "prev_") -> DataFrame:
+                 bucket: str, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: the previous row's value.
 
-    Rows are ordered by ``order`` within ``part``; ``bucket`` must never
-    decrease along that order.  The first row of a group gets NULLs.
+    Rows are ordered by ``order`` within ``part``; the column ``bucket`` must
+    never decrease along that order.  ``part`` columns must be non-null (use a
+    non-null stand-in for nullable keys), so the edge join keeps the rows'
+    partitioning.  When ``df`` is already hash partitioned on
+    ``part + [bucket]`` (for example by the de-duplication before it), the
+    window, the per-bucket summary and the edge join add no shuffle of the rows;
+    only the summary table (one row per group and bucket) is shuffled.
+    The first row of a group gets NULLs.
     """
-    data = df.withColumn("_bucket", bucket).withColumn("_synthetic", F.lit(False))
     fields = order + [c for c in carry if c not in order]
-    last = (data.groupBy(*part, "_bucket")
-            .agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_last")))
-    before = (last.withColumn("_before", F.lag("_last").over(
-                  Window.partitionBy(*part).orderBy("_bucket")))
-              .filter(F.col("_before").isNotNull()))
-    other = [c for c in data.columns if c not in set(part) | set(order) | set(carry)
-             | {"_bucket", "_synthetic"}]
-    synthetic = before.select(
-        *part, "_bucket",
-        *[F.col(f"_before.{c}").alias(c) for c in fields],
-        *[F.lit(None).cast(data.schema[c].dataType).alias(c) for c in other],
-        F.lit(True).alias("_synthetic"))
-    both = data.unionByName(synthetic)
-    w = Window.partitionBy(*part, "_bucket").orderBy(*order)
+    w = Window.partitionBy(*part, bucket).orderBy(*order)
+    ranked = df.withColumn("_rn", F.row_number().over(w))
+    for c in carry:
+        ranked = ranked.withColumn("_lag_" + c, F.lag(c).over(w))
+    last = df.groupBy(*part, bucket).agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_last"))
+    edges = (last.withColumn("_before", F.lag("_last").over(
+                 Window.partitionBy(*part).orderBy(bucket)))
+             .filter(F.col("_before").isNotNull()).select(*part, bucket, "_before"))
+    joined = ranked.join(edges, [*part, bucket], "left")
     for c in carry:
-        both = both.withColumn(prefix + c, F.lag(c).over(w))
-    return both.filter(~F.col("_synthetic")).drop("_bucket", "_synthetic")
+        joined = joined.withColumn(prefix + c, F.when(F.col("_rn") == 1, F.col(f"_before.{c}"))
+                                   .otherwise(F.col("_lag_" + c)))
+    return joined.drop("_rn", "_before", *["_lag_" + c for c in carry])
 
 
 def max_before(df: DataFrame, part: list[str], order: str, value: str, bucket: Column,

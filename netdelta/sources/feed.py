@@ -49,12 +49,15 @@ def distinct_changes(valid: DataFrame, cluster_by: list[str] | None = None) -> D
     ``cluster_by`` names a prefix of the work that follows (for example
     ``entity_id, key_1, key_2`` plus a time bucket): the rows are hash
     partitioned on it once, so that this de-duplication and the aggregations
-    after it share one shuffle.  It must never be the bare key, because one
+    after it share one shuffle.  Cluster columns must be functions of the
+    change (copies agree on them); they are kept as grouping columns.  It must never be the bare key, because one
     key may hold a large share of all changes; callers add a version or time
     column to spread hot keys.
     """
-    extra = [c for c in valid.columns if c not in CHANGE_ID and c != "ingested_at"]
+    cluster_by = list(cluster_by or [])
+    group = list(CHANGE_ID) + [c for c in cluster_by if c not in CHANGE_ID]
+    extra = [c for c in valid.columns if c not in group and c != "ingested_at"]
     source = valid.repartition(*cluster_by) if cluster_by else valid
     first = F.min(F.struct(F.col("ingested_at"), *[F.col(c) for c in extra])).alias("_first")
-    return (source.groupBy(*CHANGE_ID).agg(first)
-            .select(*CHANGE_ID, "_first.ingested_at", *[f"_first.{c}" for c in extra]))
+    return (source.groupBy(*group).agg(first)
+            .select(*group, "_first.ingested_at", *[f"_first.{c}" for c in extra]))
