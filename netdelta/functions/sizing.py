@@ -22,3 +22,15 @@ def broadcast_if_small(df: DataFrame, bound_rows: int, limit: int = BROADCAST_RO
 def bounded(df: DataFrame, bound: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` when ``bound`` (a table with at least as many rows) is small."""
     return broadcast_if_small(df, bound.count(), limit)
+
+
+def clustered_for_write(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-cluster rows on the folder columns of a partitioned write.
+
+    Rows of one folder land in one task, so each folder gets few files.  The
+    explicit task count (the session's shuffle partitions) keeps adaptive
+    execution from folding a small output into a single task that would then
+    create every folder on its own.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *cols)

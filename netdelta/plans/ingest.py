@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netdelta.functions.sizing import bounded
+from netdelta.functions.sizing import bounded, clustered_for_write
 from netdelta.plans.store import ChangeStore
 from netdelta.session import new_work_dir
 from netdelta.sources.feed import CHANGE_ID, distinct_changes, normalized_operation, problem_reason
@@ -46,7 +46,7 @@ def ingest_batch(store: ChangeStore, feed: DataFrame, tracked: DataFrame) -> Non
     journal = store.read("journal", FEED_SCHEMA)
     fresh = distinct_changes(valid)
     new = fresh.join(journal.select(*CHANGE_ID), _null_safe(fresh, journal, CHANGE_ID), "left_anti")
-    new.select(*JOURNAL_COLUMNS).repartition("entity_id").write.mode("append") \
+    clustered_for_write(new.select(*JOURNAL_COLUMNS), "entity_id").write.mode("append") \
         .partitionBy("entity_id").parquet(store.path("journal"))
     seen = store.read("quarantine", QUARANTINE_SCHEMA)
     ident = [*CHANGE_ID, "operation", "ingested_at"]

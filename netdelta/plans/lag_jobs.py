@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from netdelta.functions.clock import ts_literal
 from netdelta.operators import lag
+from netdelta.operators.compaction import JOURNAL_COLUMNS, compact_journal
+from netdelta.plans.ingest import INGEST_CHANGE_FEED_SQL, split_feed
 from netdelta.plans import params
 from netdelta.plans.reference_sql import VALID_FEED_SQL, WATERMARKS_SQL, net_changes_sql
 from netdelta.plans.store import ChangeStore
 from netdelta.session import new_work_dir
-from netdelta.sources.feed import valid_rows
+from netdelta.sources.feed import distinct_changes, valid_rows
 from netdelta.sources.tables import TableFolder
 
 RETENTION_SQL = """
@@ -74,7 +76,7 @@ def expire_changes(spark: SparkSession, root: str, clock=params.CLOCK,
     store = ChangeStore(spark, store_root or new_work_dir(spark, "expiry"))
     flagged = lag.with_expiry(t.row_changes, t.tracked_tables, t.authorities, clock)
     store.write_snapshot("journal", flagged.filter(~F.col("expired"))
-                         .drop("expired", "retention_hours").repartition("entity_id"),
+                         .drop("expired", "retention_hours"),
                          partition_by=["entity_id"])
     summary = lag.expire_summary(flagged)
     location = store.path("expire_summary")
@@ -93,6 +95,36 @@ SELECT entity_id, count(*) FILTER (WHERE NOT expired) AS kept_rows,
 FROM fx GROUP BY entity_id"""
 
 
+def journal_compaction(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Compact the clean journal below each tracked table's watermark.
+
+    The journal (valid, de-duplicated feed rows of registered tables) is
+    written compacted as a new journal generation partitioned by entity; the
+    written rows are returned.
+    """
+    t = TableFolder(spark, root)
+    store = ChangeStore(spark, store_root or new_work_dir(spark, "compaction"))
+    valid, _ = split_feed(t.row_changes, t.tracked_tables)
+    state = lag.entity_state(t.tracked_tables, t.authorities, t.extract_runs) \
+        .select("entity_id", "watermark")
+    compacted = compact_journal(distinct_changes(valid), state, t.tracked_tables)
+    location = store.write_snapshot("journal", compacted,
+                                    partition_by=["entity_id"])
+    return spark.read.parquet(location).select(*JOURNAL_COLUMNS)
+
+
+JOURNAL_COMPACTION_SQL = f"""WITH {WATERMARKS_SQL.strip()},
+j AS ({INGEST_CHANGE_FEED_SQL.strip()}),
+jw AS (SELECT j.*, coalesce(wm.watermark, 0) AS watermark FROM j LEFT JOIN wm USING (entity_id))
+SELECT entity_id, key_1, key_2, version, seq, operation, context, commit_ts, ingested_at
+FROM jw WHERE version > watermark
+UNION ALL
+SELECT entity_id, key_1, key_2, version, seq, operation, context, commit_ts, ingested_at FROM (
+  SELECT * FROM jw WHERE version <= watermark
+  QUALIFY row_number() OVER (PARTITION BY entity_id, key_1, key_2 ORDER BY version DESC, seq DESC) = 1)
+WHERE operation <> 'D'"""
+
+
 def reload_required(spark: SparkSession, root: str, clock=params.CLOCK) -> DataFrame:
     t = TableFolder(spark, root)
     return lag.reload_required(t.row_changes, t.extract_runs, t.tracked_tables, t.authorities, clock)

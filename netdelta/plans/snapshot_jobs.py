@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netdelta.functions.sizing import clustered_for_write
 from netdelta.operators import capture
 from netdelta.plans import params
 from netdelta.plans.store import ChangeStore
@@ -40,7 +41,7 @@ def capture_changes(spark: SparkSession, root: str, version: int = params.SNAPSH
     store.append("snapshot_rejects", capture.snapshot_key_violations(snapshots))
     rows = capture.capture_changes(snapshots, version, commit_ts)
     journal = store.path("journal")
-    rows.repartition("entity_id").write.mode("append").partitionBy("entity_id").parquet(journal)
+    clustered_for_write(rows, "entity_id").write.mode("append").partitionBy("entity_id").parquet(journal)
     written = spark.read.parquet(journal)
     return written.select("entity_id", "key_1", "key_2", "version", "seq", "operation", "commit_ts")
 

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netdelta.functions.sizing import clustered_for_write
 from netdelta.sources.tables import ITEM_LOG_SCHEMA, RUN_LOG_SCHEMA
 
 STORE_RUN_SCHEMA = T.StructType(RUN_LOG_SCHEMA.fields + [
@@ -119,12 +120,7 @@ class ChangeStore:
     # ------------------------------------------------------------ item log
     def write_items(self, items: DataFrame) -> None:
         """Append items, which carry ``attempt``, under ``attempt/entity_id/run_id`` folders."""
-        # Clustered by (entity, run) so each folder gets few files; an explicit
-        # partition count keeps adaptive execution from folding a small output
-        # into one task that would then write every folder alone.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (items.select(*ITEM_COLUMNS, "attempt")
-         .repartition(tasks, "entity_id", "run_id")
+        (clustered_for_write(items.select(*ITEM_COLUMNS, "attempt"), "entity_id", "run_id")
          .write.mode("append").partitionBy("attempt", "entity_id", "run_id")
          .parquet(self.path("item_log")))
 
@@ -177,6 +173,8 @@ class ChangeStore:
         """Write ``df`` as the next generation of snapshot ``name``; return its path."""
         gens = self._generations(name)
         location = self.path(f"snapshots/{name}/generation={(gens[-1] + 1) if gens else 1}")
+        if partition_by:
+            df = clustered_for_write(df, *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netdelta.functions.keys import key_json
-from netdelta.functions.sizing import bounded
+from netdelta.functions.sizing import bounded, clustered_for_write
 from netdelta.operators import documents as docs
 from netdelta.operators.lag import entity_state
 from netdelta.operators.netchange import net_changes
@@ -133,13 +133,13 @@ def stream_change_counts(stream: DataFrame, store: ChangeStore, checkpoint: str)
         new = (fresh.join(seen.select(*CHANGE_ID), _null_safe(fresh, seen, CHANGE_ID), "left_anti")
                .checkpoint(eager=True))
         hours = [r[0] for r in new.select("hour").distinct().collect()]
-        new.repartition("hour").write.mode("append").partitionBy("hour") \
+        clustered_for_write(new, "hour").write.mode("append").partitionBy("hour") \
             .parquet(store.path("seen_changes"))
         if not hours:
             return
         touched = store.read("seen_changes", SEEN_SCHEMA).filter(F.col("hour").isin(hours))
         counts = hourly_change_volume(touched.drop("hour").withColumn("context", F.lit(None).cast("binary")))
-        counts.repartition("hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        clustered_for_write(counts, "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("hour").parquet(store.path("hourly_counts"))
 
     _run(stream, handle, checkpoint, "hourly_counts")

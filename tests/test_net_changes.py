@@ -60,3 +60,19 @@ def test_replay_law(spark, hist, v1, v2):
     gone = {(r["key_1"],) for r in nc if r["operation"] == "D"}
     came = {(r["key_1"],) for r in nc if r["operation"] != "D"}
     assert at_2 == (at_1 - gone) | came
+
+
+@settings(max_examples=10, deadline=None)
+@given(histories, st.integers(0, 20), st.integers(0, 31))
+def test_compaction_keeps_results_above_the_watermark(spark, hist, watermark, since):
+    from netdelta.operators.compaction import compact_journal
+    from netdelta.sources.feed import distinct_changes
+    rows = {(1, k, None, v, s): op for k, v, s, op in hist}
+    journal = distinct_changes(valid_rows(feed(spark, [(*key, op) for key, op in rows.items()])))
+    marks = spark.createDataFrame([(1, watermark)], "entity_id long, watermark long")
+    compacted = compact_journal(journal, marks, marks)
+    since = max(since, watermark)
+    cols = ("key_1", "version", "operation")
+    assert as_set(net_changes(compacted, since=since), *cols) == as_set(net_changes(journal, since=since), *cols)
+    assert as_set(live_keys(compacted, at_version=since), "key_1") == \
+        as_set(live_keys(journal, at_version=since), "key_1")
