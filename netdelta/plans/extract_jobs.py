@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from netdelta.functions.keys import key_json
 from netdelta.operators.netchange import net_changes
 from netdelta.plans import extract, params
-from netdelta.plans.reference_sql import KEY_JSON_SQL, VALID_FEED_SQL, WATERMARKS_SQL, net_changes_sql
+from netdelta.plans.sql_rules import KEY_JSON_SQL, VALID_FEED_SQL, WATERMARKS_SQL, net_changes_sql
 from netdelta.plans.store import ChangeStore, new_attempt
 from netdelta.session import ensure_checkpoint_dir, new_work_dir
 from netdelta.sources.feed import valid_rows

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from netdelta.operators import feedquality, items as item_ops, netchange, runs as run_ops, volume
 from netdelta.plans import params
-from netdelta.plans.reference_sql import (KEY_JSON_SQL, VALID_FEED_SQL, WATERMARKS_SQL,
+from netdelta.plans.sql_rules import (KEY_JSON_SQL, VALID_FEED_SQL, WATERMARKS_SQL,
                                           net_changes_sql)
 from netdelta.sources.feed import valid_rows
 from netdelta.sources.tables import TableFolder

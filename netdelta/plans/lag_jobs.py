@@ -10,7 +10,7 @@ from netdelta.operators import lag
 from netdelta.operators.compaction import JOURNAL_COLUMNS, compact_journal
 from netdelta.plans.ingest import INGEST_CHANGE_FEED_SQL, split_feed
 from netdelta.plans import params
-from netdelta.plans.reference_sql import VALID_FEED_SQL, WATERMARKS_SQL, net_changes_sql
+from netdelta.plans.sql_rules import VALID_FEED_SQL, WATERMARKS_SQL, net_changes_sql
 from netdelta.plans.store import ChangeStore
 from netdelta.session import new_work_dir
 from netdelta.sources.feed import distinct_changes, valid_rows

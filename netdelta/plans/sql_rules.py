@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference queries of the jobs.
+"""SQL building blocks shared by the jobs' SQL statements of their results.
 
 Each job module keeps, next to the job, a DuckDB query stating what the job
 returns; tests run both and compare.  These fragments define the shared

@@ -13,6 +13,7 @@ T0 = dt.datetime(2026, 3, 1)
 
 
 def test_ingest_is_idempotent(spark, work_dir):
+    # Made-up feed rows, including deliberately bad keys, codes and an unregistered entity.
     rows = [(1, 1, None, 5, 0, " i", None, T0, T0 + dt.timedelta(hours=3)),
             (1, 1, None, 5, 0, " i", None, T0, T0 + dt.timedelta(hours=1)),   # earlier copy
             (1, None, None, 6, 0, "U", None, T0, T0),

@@ -6,6 +6,7 @@ from netdelta.operators import registry as reg
 
 from helpers import as_set, table
 
+# Made-up sources and catalog rows for the tests.
 AUTH = [(1, "sales", ".", "salesdb", "tcp://x", "b-1", 24, True),
         (2, "crm", "node-2", "crmdb", None, None, None, False)]
 CATALOG = [(".", "salesdb", None, None, None), (".", "SALESDB", "sales", "orders", ["OrderId"]),
