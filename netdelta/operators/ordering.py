@@ -103,3 +103,32 @@ def assign_ranges(rows: DataFrame, ranges: DataFrame, part: list[str], value: st
     return (keyed.join(sliced, [*part, "_slice"], "inner")
             .filter((F.col(value) > F.col(low)) & (F.col(value) <= F.col(high)))
             .drop("_slice"))
+
+
+def row_numbers(df: DataFrame, order: list[str], out: str = "row_number") -> DataFrame:
+    """Number the rows 1, 2, ... by ``order`` (which must be unique) without a
+    single-partition window.
+
+    The rows are range partitioned on ``order`` and checkpointed, so each row's
+    partition is fixed; each partition numbers its own rows, and the offset of
+    a partition is the row count of the partitions before it (one number per
+    partition, bounded by the shuffle partition setting).
+    """
+    from netdelta.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (df.repartitionByRange(parts, *order)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    sizes = sorted((r[0], r[1]) for r in ranged.groupBy("_part").count().collect())
+    offsets, total = [], 0
+    for part, size in sizes:
+        offsets.append((part, total))
+        total += size
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part int, _offset long")
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_part").orderBy(*order)))
+    return (local.join(F.broadcast(offset_df), "_part")
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_part", "_offset", "_local"))

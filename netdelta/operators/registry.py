@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netdelta.functions.keys import key_definitions, key_list
+from netdelta.operators.ordering import row_numbers
 
 LOCAL_SERVER = "."
 DEFAULT_RETENTION_HOURS = 48
@@ -274,8 +275,7 @@ def upsert_sources(authorities: DataFrame, accepted: DataFrame) -> DataFrame:
         F.when(hit, F.col("_broker")).otherwise(F.col("broker")).alias("broker"),
         "retention_hours", "active")
     top = authorities.agg(F.coalesce(F.max("source_id"), F.lit(0))).first()[0]
-    new = (req.join(existing.select("_name"), "_name", "left_anti")
-           .withColumn("_rank", F.row_number().over(Window.orderBy("_seq"))))
+    new = row_numbers(req.join(existing.select("_name"), "_name", "left_anti"), ["_seq"], "_rank")
     inserted = new.select(
         (F.lit(top) + F.col("_rank")).cast("long").alias("source_id"),
         F.col("_req_name").alias("name"), F.col("_server").alias("server"),
@@ -299,7 +299,7 @@ def register_tables(tracked: DataFrame, requests: DataFrame, authorities: DataFr
            .agg(F.min("request_seq").alias("_first"))
            .join(registered, ["source_id", "schema_name", "table_name"], "left_anti"))
     top = tracked.agg(F.coalesce(F.max("entity_id"), F.lit(0))).first()[0]
-    added = (new.withColumn("_rank", F.row_number().over(Window.orderBy("_first")))
+    added = (row_numbers(new, ["_first"], "_rank")
              .select((F.lit(top) + F.col("_rank")).cast("long").alias("entity_id"),
                      "source_id", "schema_name", "table_name", F.lit(False).alias("active")))
     registry = tracked.select("entity_id", "source_id", "schema_name", "table_name", "active") \

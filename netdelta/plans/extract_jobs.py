@@ -7,15 +7,16 @@ and items go to a fresh store under the shared checkpoint folder unless a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netdelta.functions.keys import key_json
 from netdelta.operators.netchange import net_changes
+from netdelta.operators.ordering import row_numbers
 from netdelta.plans import extract, params
 from netdelta.plans.sql_rules import KEY_JSON_SQL, VALID_FEED_SQL, WATERMARKS_SQL, net_changes_sql
 from netdelta.plans.store import ChangeStore, new_attempt
-from netdelta.session import ensure_checkpoint_dir, new_work_dir
+from netdelta.session import new_work_dir
 from netdelta.sources.feed import valid_rows
 from netdelta.sources.tables import TableFolder
 
@@ -105,27 +106,9 @@ FROM lastc l JOIN keydef USING (entity_id) WHERE l.operation <> 'D'"""
 
 
 def version_runs(versions: DataFrame, per_run: int) -> DataFrame:
-    """Number distinct versions 1, 2, ... in order and group them ``per_run`` at a time.
-
-    Distributed: versions are range partitioned, each partition numbers its
-    own rows, and partition offsets (one row per partition) give global
-    positions.  The range-partitioned data is checkpointed first so the
-    partition of every version is fixed across the two jobs that read it.
-    """
-    spark = versions.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (versions.repartitionByRange(n, "version")
-              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_part").orderBy("version")))
-    # One offset row per shuffle partition: bounded by a setting, not by the data.
-    return (local.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-            .select("version", F.ceil((F.col("_offset") + F.col("_local")) / per_run)
-                    .cast("long").alias("run_no")))
+    """Number distinct versions 1, 2, ... in order and group them ``per_run`` at a time."""
+    numbered = row_numbers(versions, ["version"], "_position")
+    return numbered.select("version", F.ceil(F.col("_position") / per_run).cast("long").alias("run_no"))
 
 
 def catch_up_extraction(spark: SparkSession, root: str, entity_id: int = params.FOCUS_ENTITY,
