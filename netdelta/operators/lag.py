@@ -138,3 +138,39 @@ def retention_risk(valid: DataFrame, runs: DataFrame, tracked: DataFrame, author
     return (oldest.join(state.select("entity_id", "retention_hours"), "entity_id")
             .select("entity_id", "oldest_pending", expires.alias("expires_at"))
             .filter(F.col("expires_at") <= horizon))
+
+
+def extraction_schedule(valid: DataFrame, runs: DataFrame, tracked: DataFrame, authorities: DataFrame,
+                        clock: dt.datetime, horizon_hours: int) -> DataFrame:
+    """Order active tables for the next extraction window.
+
+    Tables whose oldest pending change expires within ``horizon_hours`` come
+    first, then the rest by pending rows.  ``predicted_seconds`` is the
+    table's fitted run duration for its pending rows (line through its runs'
+    duration against change count), its mean run duration without a fit, and
+    0 without runs.
+
+    Columns: ``priority, entity_id, pending_rows, pending_keys, lag_seconds,
+    expires_at, at_risk, predicted_seconds``.
+    """
+    from netdelta.operators.ordering import row_numbers
+    from netdelta.operators.runs import distinct_runs, run_duration_model
+
+    lag_rows = extraction_lag(valid, runs, tracked, authorities, clock)
+    risk = retention_risk(valid, runs, tracked, authorities, clock, horizon_hours) \
+        .select("entity_id", "expires_at", F.lit(True).alias("at_risk"))
+    model = run_duration_model(runs).select("entity_id", "intercept", "slope")
+    means = distinct_runs(runs).groupBy("entity_id").agg(F.avg("duration").alias("_mean"))
+    t = (lag_rows.filter(F.col("pending_rows") > 0)
+         .join(risk, "entity_id", "left").join(model, "entity_id", "left")
+         .join(means, "entity_id", "left"))
+    fitted = F.col("intercept") + F.col("slope") * F.col("pending_rows")
+    predicted = F.greatest(F.coalesce(fitted, F.col("_mean"), F.lit(0.0)), F.lit(0.0))
+    scored = t.select("entity_id", "pending_rows", "pending_keys", "lag_seconds", "expires_at",
+                      F.coalesce("at_risk", F.lit(False)).alias("at_risk"),
+                      predicted.alias("predicted_seconds"),
+                      F.when(F.coalesce("at_risk", F.lit(False)), 0).otherwise(1).alias("_tier"),
+                      (-F.col("pending_rows")).alias("_neg_rows"))
+    ranked = row_numbers(scored, ["_tier", "_neg_rows", "entity_id"], "priority")
+    return ranked.select("priority", "entity_id", "pending_rows", "pending_keys", "lag_seconds",
+                         "expires_at", "at_risk", "predicted_seconds")

@@ -49,6 +49,13 @@ PENDING_MONITOR_SQL = f"""
 SELECT entity_id, pending_keys, pending_rows, feed_version FROM ({EXTRACTION_LAG_SQL})"""
 
 
+def extraction_schedule(spark: SparkSession, root: str, clock=params.CLOCK,
+                        hours: int = params.RISK_HOURS) -> DataFrame:
+    t = TableFolder(spark, root)
+    return lag.extraction_schedule(valid_rows(t.row_changes), t.extract_runs, t.tracked_tables,
+                                   t.authorities, clock, hours)
+
+
 def net_change_counts(spark: SparkSession, root: str) -> DataFrame:
     t = TableFolder(spark, root)
     return lag.net_change_counts(valid_rows(t.row_changes), t.extract_runs, t.tracked_tables,

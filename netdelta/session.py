@@ -30,7 +30,9 @@ def build_session(app_name: str = "netdelta", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    # Batch jobs need no web UI; pass {"spark.ui.enabled": "true"} to get one.
+    defaults = {"spark.ui.enabled": "false"}
+    for key, value in {**defaults, **RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

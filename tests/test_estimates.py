@@ -63,3 +63,20 @@ def test_forecast_beats_predicting_nothing(spark, data_root):
     err = sum(abs(r["predicted"] - r["actual"]) for r in rows)
     assert err < sum(r["actual"] for r in rows)
     assert volume.change_volume_forecast(history).filter(F.col("forecast_changes") < 0).count() == 0
+
+
+def test_extraction_schedule_order(spark, data_root):
+    from netdelta.operators.lag import extraction_lag, extraction_schedule
+    t = TableFolder(spark, f"{data_root}/sf0.01")
+    valid = valid_rows(t.row_changes)
+    clock = dt.datetime(2026, 3, 15)
+    plan = extraction_schedule(valid, t.extract_runs, t.tracked_tables, t.authorities, clock, 24) \
+        .orderBy("priority").collect()
+    assert [r["priority"] for r in plan] == list(range(1, len(plan) + 1))
+    pending = {r["entity_id"] for r in extraction_lag(valid, t.extract_runs, t.tracked_tables,
+                                                      t.authorities, clock).collect()
+               if r["pending_rows"] > 0}
+    assert {r["entity_id"] for r in plan} == pending
+    tiers = [(not r["at_risk"], -r["pending_rows"]) for r in plan]
+    assert tiers == sorted(tiers)
+    assert all(r["predicted_seconds"] >= 0 for r in plan)
