@@ -27,6 +27,9 @@ def test_net_change_plan(spark, data_root):
     assert "EqualTo(entity_id,7)" in plan
     assert "ingested_at" in plan and "commit_ts" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert plan.count("Exchange hashpartitioning") == 1
+    # Map-side partial aggregation folds every key, however hot, before the shuffle.
+    before_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "partial_min" in before_shuffle and "partial_max" in before_shuffle
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
