@@ -40,10 +40,26 @@ def split_feed(feed: DataFrame, tracked: DataFrame) -> tuple[DataFrame, DataFram
     return valid, marked.filter(F.col("reason").isNotNull())
 
 
+def prune_to_batch(written: DataFrame, batch: DataFrame) -> DataFrame:
+    """The part of an entity-partitioned change table a batch can collide with.
+
+    Only the batch's entities (partition pruning) and its version range
+    (Parquet statistics) can hold a copy of one of its changes, so the
+    anti-join reads that part instead of the whole history.  The batch summary
+    is one small aggregate: entity ids are bounded by the registry.
+    """
+    span = batch.agg(F.collect_set("entity_id").alias("ids"), F.min("version").alias("lo"),
+                     F.max("version").alias("hi")).first()
+    if span["lo"] is None:
+        return written.limit(0)
+    return written.filter(F.col("entity_id").isin(*span["ids"])
+                          & F.col("version").between(span["lo"], span["hi"]))
+
+
 def ingest_batch(store: ChangeStore, feed: DataFrame, tracked: DataFrame) -> None:
     """Append one batch of raw feed rows to the journal and the quarantine."""
     valid, invalid = split_feed(feed, tracked)
-    journal = store.read("journal", FEED_SCHEMA)
+    journal = prune_to_batch(store.read("journal", FEED_SCHEMA), valid)
     fresh = distinct_changes(valid)
     new = fresh.join(journal.select(*CHANGE_ID), _null_safe(fresh, journal, CHANGE_ID), "left_anti")
     clustered_for_write(new.select(*JOURNAL_COLUMNS), "entity_id").write.mode("append") \

@@ -16,7 +16,7 @@ from netdelta.operators.netchange import net_changes
 from netdelta.operators.volume import hourly_change_volume
 from netdelta.plans import extract
 from netdelta.plans.document_jobs import load_documents
-from netdelta.plans.ingest import ingest_batch, read_journal
+from netdelta.plans.ingest import ingest_batch, prune_to_batch, read_journal
 from netdelta.plans.store import ChangeStore, new_attempt
 from netdelta.session import ensure_checkpoint_dir
 from netdelta.sources.feed import CHANGE_ID, KEY_COLUMNS, distinct_changes, valid_rows
@@ -129,7 +129,10 @@ def stream_change_counts(stream: DataFrame, store: ChangeStore, checkpoint: str)
         rows = valid_rows(batch).withColumn(
             "hour", F.date_trunc("hour", "commit_ts").cast("timestamp_ntz"))
         fresh = distinct_changes(rows).select(*[f.name for f in SEEN_SCHEMA.fields])
-        seen = store.read("seen_changes", SEEN_SCHEMA)
+        batch_hours = [r[0] for r in fresh.select("hour").distinct().collect()]
+        if not batch_hours:
+            return
+        seen = store.read("seen_changes", SEEN_SCHEMA).filter(F.col("hour").isin(batch_hours))
         new = (fresh.join(seen.select(*CHANGE_ID), _null_safe(fresh, seen, CHANGE_ID), "left_anti")
                .checkpoint(eager=True))
         hours = [r[0] for r in new.select("hour").distinct().collect()]
@@ -201,13 +204,14 @@ def stream_pending_monitor(stream: DataFrame, store: ChangeStore, tracked: DataF
         rows = valid_rows(batch).join(bounded(start, tracked), "entity_id", "inner").persist()
         top = rows.groupBy("entity_id").agg(F.max("version").alias("_top"))
         fresh = rows.filter(F.col("version") > F.col("watermark")).select(*CHANGE_ID).distinct()
-        seen = store.read("pending_changes", change_schema)
+        seen = prune_to_batch(store.read("pending_changes", change_schema), fresh)
         new = fresh.join(seen, _null_safe(fresh, seen, CHANGE_ID), "left_anti").checkpoint(eager=True)
         keys_seen = store.read("pending_keys", key_schema)
         new_keys = new.select(*KEY_COLUMNS).distinct()
         new_keys = new_keys.join(keys_seen, _null_safe(new_keys, keys_seen, KEY_COLUMNS),
                                  "left_anti").checkpoint(eager=True)
-        new.write.mode("append").parquet(store.path("pending_changes"))
+        clustered_for_write(new, "entity_id").write.mode("append").partitionBy("entity_id") \
+            .parquet(store.path("pending_changes"))
         new_keys.write.mode("append").parquet(store.path("pending_keys"))
         delta = (start.select("entity_id")
                  .join(new.groupBy("entity_id").agg(F.count(F.lit(1)).alias("_rows")), "entity_id", "left")
