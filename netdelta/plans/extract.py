@@ -24,6 +24,7 @@ from netdelta.functions.keys import key_definitions, key_json
 from netdelta.functions.sizing import bounded
 from netdelta.operators.lag import entity_state
 from netdelta.operators.netchange import live_keys, net_changes
+from netdelta.operators.ordering import row_numbers
 from netdelta.plans.store import ChangeStore, ReloadRequired, new_attempt
 from netdelta.session import ensure_checkpoint_dir
 from netdelta.sources.feed import KEY_COLUMNS, valid_rows
@@ -64,7 +65,7 @@ def check_expiry(store: ChangeStore, entity_id: int, watermark: int, accept_gap:
             f"entity {entity_id}: history up to version {expired} expired above watermark {watermark}")
 
 
-def _run_rows(items: DataFrame, runs: DataFrame, started: dt.datetime, processed: dt.datetime,
+def run_rows(items: DataFrame, runs: DataFrame, started: dt.datetime, processed: dt.datetime,
               attempt: str, job_id: str | None, batch_id: int | None = None) -> DataFrame:
     """Run rows for ``runs(entity_id, run_id)`` summarizing ``items``; empty runs included."""
     summary = items.groupBy("entity_id", "run_id").agg(
@@ -102,7 +103,7 @@ def extract_entity(store: ChangeStore, feed: DataFrame, tracked: DataFrame, tabl
     store.write_items(items)
     written = store.attempt_items(attempt)
     runs = store.spark.createDataFrame([(entity_id, run_id)], "entity_id long, run_id long")
-    store.append_runs(_run_rows(written, runs, started, processed, attempt, job_id))
+    store.append_runs(run_rows(written, runs, started, processed, attempt, job_id))
     return store.attempt_items(attempt).select(*ITEM_OUT)
 
 
@@ -174,7 +175,7 @@ def extract_active_entities(store: ChangeStore, feed: DataFrame, tracked: DataFr
         F.lit(attempt).alias("attempt"))
     store.write_items(items)
     written = store.attempt_items(attempt)
-    store.append_runs(_run_rows(written, entities.select("entity_id", "run_id"), started,
+    store.append_runs(run_rows(written, entities.select("entity_id", "run_id"), started,
                                 processed, attempt, job_id))
     return job_items(store, job_id)
 
@@ -215,7 +216,7 @@ def reload_entity(store: ChangeStore, feed: DataFrame, tracked: DataFrame, table
     count = written.count()
     spark = store.spark
     run = spark.createDataFrame([(entity_id, run_id)], "entity_id long, run_id long")
-    run_row = _run_rows(written, run, started, processed, attempt, None) \
+    run_row = run_rows(written, run, started, processed, attempt, None) \
         .withColumn("version", F.lit(top).cast("long")) \
         .withColumn("change_count", F.lit(count).cast("long"))
     store.append_expiry(spark.createDataFrame(
@@ -223,3 +224,45 @@ def reload_entity(store: ChangeStore, feed: DataFrame, tracked: DataFrame, table
         "entity_id long, expired_through long, reloaded_through long, recorded_at timestamp_ntz"))
     store.append_runs(run_row)
     return store.attempt_items(attempt).select(*ITEM_OUT)
+
+
+def version_runs(versions: DataFrame, per_run: int) -> DataFrame:
+    """Number distinct versions 1, 2, ... in order and group them ``per_run`` at a time."""
+    numbered = row_numbers(versions, ["version"], "_position")
+    return numbered.select("version", F.ceil(F.col("_position") / per_run).cast("long").alias("run_no"))
+
+
+def catch_up_entity(store: ChangeStore, feed: DataFrame, tracked: DataFrame, table_keys: DataFrame,
+                    entity_id: int, per_run: int, processed: dt.datetime) -> DataFrame:
+    """Bring one entity up to date in runs of at most ``per_run`` distinct versions.
+
+    Run k covers the k-th group of ``per_run`` distinct versions above the
+    watermark and logs the net changes of that range alone; the last run
+    reaches the highest version.  All runs are written in one job.  Returns
+    ``run_id, from_version, to_version, change_count``.
+    """
+    keys = check_entity(tracked, table_keys, entity_id)
+    watermark, last_run = entity_position(store, entity_id)
+    check_expiry(store, entity_id, watermark, False)
+    rows = valid_rows(feed.filter(F.col("entity_id") == F.lit(entity_id))) \
+        .filter(F.col("version") > F.lit(watermark))
+    runs = version_runs(rows.select("version").distinct(), per_run)
+    tagged = rows.join(runs, "version").withColumn("run_id", F.lit(last_run) + F.col("run_no"))
+    changes = net_changes(tagged, keys=["entity_id", "key_1", "key_2", "run_id"])
+    attempt = new_attempt()
+    store.write_items(changes.select(
+        "entity_id", F.col("run_id").cast("long"), "version", "operation", "context",
+        key_json(F.lit(keys["name_1"]), F.lit(keys["name_2"]).cast("string"),
+                 F.col("key_1"), F.col("key_2")).alias("key_json"), F.lit(attempt).alias("attempt")))
+    bounds = runs.groupBy("run_no").agg(F.min("version").alias("from_version"),
+                                        F.max("version").alias("to_version"))
+    plan = bounds.select(F.lit(entity_id).cast("long").alias("entity_id"),
+                         (F.lit(last_run) + F.col("run_no")).cast("long").alias("run_id"),
+                         "from_version", "to_version")
+    written = store.attempt_items(attempt)
+    store.append_runs(run_rows(written, plan.select("entity_id", "run_id"), processed, processed,
+                               attempt, f"catch-up@{processed.isoformat()}"))
+    counts = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("change_count"))
+    return plan.join(counts, "run_id", "left").select(
+        "run_id", "from_version", "to_version",
+        F.coalesce("change_count", F.lit(0)).cast("long").alias("change_count"))

@@ -8,16 +8,11 @@ and items go to a fresh store under the shared checkpoint folder unless a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from netdelta.functions.keys import key_json
-from netdelta.operators.netchange import net_changes
-from netdelta.operators.ordering import row_numbers
 from netdelta.plans import extract, params
 from netdelta.plans.sql_rules import KEY_JSON_SQL, VALID_FEED_SQL, WATERMARKS_SQL, net_changes_sql
-from netdelta.plans.store import ChangeStore, new_attempt
+from netdelta.plans.store import ChangeStore
 from netdelta.session import new_work_dir
-from netdelta.sources.feed import valid_rows
 from netdelta.sources.tables import TableFolder
 
 
@@ -105,43 +100,14 @@ SELECT l.entity_id, (SELECT last_run_id + 1 FROM wm WHERE entity_id = {_E}) AS r
 FROM lastc l JOIN keydef USING (entity_id) WHERE l.operation <> 'D'"""
 
 
-def version_runs(versions: DataFrame, per_run: int) -> DataFrame:
-    """Number distinct versions 1, 2, ... in order and group them ``per_run`` at a time."""
-    numbered = row_numbers(versions, ["version"], "_position")
-    return numbered.select("version", F.ceil(F.col("_position") / per_run).cast("long").alias("run_no"))
-
-
 def catch_up_extraction(spark: SparkSession, root: str, entity_id: int = params.FOCUS_ENTITY,
                         per_run: int = params.CATCH_UP_VERSIONS, processed=params.CLOCK,
                         store_root: str | None = None) -> DataFrame:
     """Extract an entity in runs of at most ``per_run`` distinct versions until caught up."""
     t = TableFolder(spark, root)
     store = _store(spark, t, store_root, "catch-up")
-    keys = extract.check_entity(t.tracked_tables, t.table_keys, entity_id)
-    watermark, last_run = extract.entity_position(store, entity_id)
-    extract.check_expiry(store, entity_id, watermark, False)
-    rows = valid_rows(t.row_changes.filter(F.col("entity_id") == F.lit(entity_id))) \
-        .filter(F.col("version") > F.lit(watermark))
-    runs = version_runs(rows.select("version").distinct(), per_run)
-    tagged = rows.join(runs, "version").withColumn("run_id", F.lit(last_run) + F.col("run_no"))
-    changes = net_changes(tagged, keys=["entity_id", "key_1", "key_2", "run_id"])
-    attempt = new_attempt()
-    store.write_items(changes.select(
-        "entity_id", F.col("run_id").cast("long"), "version", "operation", "context",
-        key_json(F.lit(keys["name_1"]), F.lit(keys["name_2"]).cast("string"),
-                 F.col("key_1"), F.col("key_2")).alias("key_json"), F.lit(attempt).alias("attempt")))
-    bounds = runs.groupBy("run_no").agg(F.min("version").alias("from_version"),
-                                        F.max("version").alias("to_version"))
-    plan = bounds.select(F.lit(entity_id).cast("long").alias("entity_id"),
-                         (F.lit(last_run) + F.col("run_no")).cast("long").alias("run_id"),
-                         "from_version", "to_version")
-    written = store.attempt_items(attempt)
-    store.append_runs(extract._run_rows(written, plan.select("entity_id", "run_id"), processed,
-                                        processed, attempt, f"catch-up@{processed.isoformat()}"))
-    counts = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("change_count"))
-    return plan.join(counts, "run_id", "left").select(
-        "run_id", "from_version", "to_version",
-        F.coalesce("change_count", F.lit(0)).cast("long").alias("change_count"))
+    return extract.catch_up_entity(store, t.row_changes, t.tracked_tables, t.table_keys, entity_id,
+                                   per_run, processed)
 
 
 CATCH_UP_EXTRACTION_SQL = f"""WITH {VALID_FEED_SQL}, {WATERMARKS_SQL.strip()},

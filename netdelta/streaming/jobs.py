@@ -83,7 +83,7 @@ def stream_extract(stream: DataFrame, store: ChangeStore, tracked: DataFrame, ta
             F.lit(attempt).alias("attempt")))
         written = store.attempt_items(attempt)
         run = store.spark.createDataFrame([(entity_id, run_id)], "entity_id long, run_id long")
-        store.append_runs(extract._run_rows(written, run, processed, processed, attempt, job_id,
+        store.append_runs(extract.run_rows(written, run, processed, processed, attempt, job_id,
                                             batch_id))
         rows.unpersist()
 
