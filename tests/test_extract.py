@@ -95,3 +95,20 @@ def test_all_entities_in_one_job_and_restart(spark, work_dir):
 def test_duration_counts_second_boundaries():
     assert boundaries_between(dt.datetime(2026, 1, 1, 0, 0, 0, 900000),
                               dt.datetime(2026, 1, 1, 0, 0, 1, 100000)) == 1
+
+
+def test_catch_up_runs_cover_versions_in_groups(spark, work_dir):
+    store, tracked, keys = setup(spark, work_dir, [(1, 2, 10, 1, P, 0, None)])
+    out = extract.catch_up_entity(store, feed(spark, HISTORY), tracked, keys, 1, 2, P)
+    assert [tuple(r) for r in out.orderBy("run_id").collect()] == [
+        (3, 11, 12, 4),   # versions 11, 12: keys 2, 3, 5, 6
+        (4, 13, 14, 2),   # versions 13, 14: keys 3, 4
+        (5, 15, 16, 2),   # versions 15, 16: keys 5, 6
+        (6, 17, 17, 1)]   # version 17: key 7
+    items = store.items()
+    assert as_set(items.filter(F.col("run_id") == 3), "key_json", "operation") == {
+        ('{"Id":2}', "I"), ('{"Id":3}', "U"), ('{"Id":5}', "I"), ('{"Id":6}', "D")}
+    assert extract.entity_position(store, 1) == (17, 6)
+    runs = {r["run_id"]: r["change_count"] for r in store.store_runs().collect()}
+    counted = {r["run_id"]: r["count"] for r in items.groupBy("run_id").count().collect()}
+    assert runs == counted
