@@ -72,11 +72,16 @@ def ordered_changes(valid: DataFrame) -> DataFrame:
     joins on the key keep this partitioning; ``_slice`` bounds the rows one
     window task sees for a hot key.
     """
-    rows = (valid.select(*CHANGE_ID, "operation", "ingested_at")
-            .withColumn("_k2", F.coalesce(F.col("key_2"), F.lit("")))
-            .withColumn("_k2_null", F.col("key_2").isNull())
-            .withColumn("_slice", F.floor(F.col("version") / VERSION_BUCKET)))
-    return distinct_changes(rows, cluster_by=[*ORDER_KEY, "_slice"])
+    rows = valid.select(
+        "entity_id", "key_1", F.coalesce(F.col("key_2"), F.lit("")).alias("_k2"),
+        F.col("key_2").isNull().alias("_k2_null"),
+        F.floor(F.col("version") / VERSION_BUCKET).alias("_slice"),
+        "version", "seq", "operation", "ingested_at")
+    # Grouped in window order (key, slice, version, seq): the de-duplication's
+    # sorted output then feeds the window and the per-slice summary unsorted.
+    order = [*ORDER_KEY, "_slice", "version", "seq"]
+    changes = distinct_changes(rows, cluster_by=[*ORDER_KEY, "_slice"], id_cols=order)
+    return changes.withColumn("key_2", F.when(~F.col("_k2_null"), F.col("_k2")))
 
 
 def with_previous_change(changes: DataFrame) -> DataFrame:

@@ -43,19 +43,22 @@ def problem_reason(tracked_match: Column | None = None) -> Column:
     return reason
 
 
-def distinct_changes(valid: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
+def distinct_changes(valid: DataFrame, cluster_by: list[str] | None = None,
+                     id_cols: tuple[str, ...] | list[str] = CHANGE_ID) -> DataFrame:
     """One row per distinct change: the earliest-ingested copy of each.
 
     ``cluster_by`` names a prefix of the work that follows (for example
     ``entity_id, key_1, key_2`` plus a time bucket): the rows are hash
     partitioned on it once, so that this de-duplication and the aggregations
     after it share one shuffle.  Cluster columns must be functions of the
-    change (copies agree on them); they are kept as grouping columns.  It must never be the bare key, because one
+    change (copies agree on them); they lead the grouping columns, so the
+    sort-based aggregation hands on rows ordered by them.  ``id_cols`` may
+    name an equivalent encoding of the change id.  It must never be the bare key, because one
     key may hold a large share of all changes; callers add a version or time
     column to spread hot keys.
     """
     cluster_by = list(cluster_by or [])
-    group = list(CHANGE_ID) + [c for c in cluster_by if c not in CHANGE_ID]
+    group = cluster_by + [c for c in id_cols if c not in cluster_by]
     extra = [c for c in valid.columns if c not in group and c != "ingested_at"]
     source = valid.repartition(*cluster_by) if cluster_by else valid
     first = F.min(F.struct(F.col("ingested_at"), *[F.col(c) for c in extra])).alias("_first")
