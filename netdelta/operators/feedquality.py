@@ -44,7 +44,10 @@ def late_arrivals(feed: DataFrame) -> DataFrame:
     """First deliveries that arrived after a higher version of their entity."""
     firsts = feed.groupBy(*CHANGE_ID).agg(F.min(F.struct("ingested_at", "commit_ts")).alias("_f")) \
         .select(*CHANGE_ID, "_f.ingested_at", "_f.commit_ts")
-    arrivals = feed.select("entity_id", "version", "ingested_at").withColumn("_first", F.lit(False))
+    # Rows arriving at the same instant count alike ("strictly before"), so the
+    # arrival side needs only the highest version per entity and instant.
+    arrivals = (feed.groupBy("entity_id", "ingested_at").agg(F.max("version").alias("version"))
+                .withColumn("_first", F.lit(False)))
     judged = firsts.select("entity_id", "version", "ingested_at", "key_1", "key_2", "seq",
                            "commit_ts").withColumn("_first", F.lit(True))
     micros = F.unix_micros(F.col("ingested_at").cast("timestamp"))
