@@ -174,3 +174,34 @@ def extraction_schedule(valid: DataFrame, runs: DataFrame, tracked: DataFrame, a
     ranked = row_numbers(scored, ["_tier", "_neg_rows", "entity_id"], "priority")
     return ranked.select("priority", "entity_id", "pending_rows", "pending_keys", "lag_seconds",
                          "expires_at", "at_risk", "predicted_seconds")
+
+
+def source_health(valid: DataFrame, feed: DataFrame, runs: DataFrame, tracked: DataFrame,
+                  authorities: DataFrame, clock: dt.datetime, horizon_hours: int) -> DataFrame:
+    """One row per registered source: how far behind its tables are and what is at risk.
+
+    Columns: ``source_id, name, active_tables, pending_rows, max_lag_seconds,
+    tables_at_risk`` (oldest pending change expires within the horizon) and
+    ``tables_to_reload`` (watermark below expired history).
+    """
+    per_table = (extraction_lag(valid, runs, tracked, authorities, clock)
+                 .join(retention_risk(valid, runs, tracked, authorities, clock, horizon_hours)
+                       .select("entity_id", F.lit(True).alias("_risk")), "entity_id", "left"))
+    reload = reload_required(feed, runs, tracked, authorities, clock).select(
+        "entity_id", F.lit(True).alias("_reload"))
+    t = tracked.select("entity_id", "source_id")
+    active = per_table.join(t, "entity_id").groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("active_tables"),
+        F.sum("pending_rows").cast("long").alias("pending_rows"),
+        F.max("lag_seconds").alias("max_lag_seconds"),
+        F.count(F.when(F.col("_risk"), 1)).alias("tables_at_risk"))
+    reloads = reload.join(t, "entity_id").groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("tables_to_reload"))
+    return (authorities.select("source_id", "name")
+            .join(active, "source_id", "left").join(reloads, "source_id", "left")
+            .select("source_id", "name",
+                    F.coalesce("active_tables", F.lit(0)).cast("long").alias("active_tables"),
+                    F.coalesce("pending_rows", F.lit(0)).cast("long").alias("pending_rows"),
+                    "max_lag_seconds",
+                    F.coalesce("tables_at_risk", F.lit(0)).cast("long").alias("tables_at_risk"),
+                    F.coalesce("tables_to_reload", F.lit(0)).cast("long").alias("tables_to_reload")))

@@ -160,3 +160,27 @@ SELECT o.entity_id, o.oldest_pending,
 FROM o JOIN ret r USING (entity_id)
 WHERE o.oldest_pending + to_hours(CAST(r.retention_hours AS BIGINT))
       <= TIMESTAMP '{params.CLOCK}' + INTERVAL {params.RISK_HOURS} HOUR"""
+
+
+def source_health(spark: SparkSession, root: str, clock=params.CLOCK,
+                  hours: int = params.RISK_HOURS) -> DataFrame:
+    """Per source: active tables, pending rows, worst lag, tables at risk and to reload."""
+    t = TableFolder(spark, root)
+    return lag.source_health(valid_rows(t.row_changes), t.row_changes, t.extract_runs,
+                             t.tracked_tables, t.authorities, clock, hours)
+
+
+SOURCE_HEALTH_SQL = f"""
+WITH lagged AS ({EXTRACTION_LAG_SQL.strip()}),
+risk AS ({RETENTION_RISK_SQL.strip()}),
+reload AS ({RELOAD_REQUIRED_SQL.strip()}),
+active AS (SELECT t.source_id, count(*) AS active_tables, sum(l.pending_rows) AS pending_rows,
+                  max(l.lag_seconds) AS max_lag_seconds,
+                  count(*) FILTER (WHERE l.entity_id IN (SELECT entity_id FROM risk)) AS tables_at_risk
+           FROM lagged l JOIN tracked_tables t USING (entity_id) GROUP BY t.source_id),
+reloads AS (SELECT t.source_id, count(*) AS tables_to_reload
+            FROM reload r JOIN tracked_tables t USING (entity_id) GROUP BY t.source_id)
+SELECT a.source_id, a.name, coalesce(x.active_tables, 0) AS active_tables,
+       CAST(coalesce(x.pending_rows, 0) AS BIGINT) AS pending_rows, x.max_lag_seconds,
+       coalesce(x.tables_at_risk, 0) AS tables_at_risk, coalesce(y.tables_to_reload, 0) AS tables_to_reload
+FROM authorities a LEFT JOIN active x USING (source_id) LEFT JOIN reloads y USING (source_id)"""
