@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from netdelta.llm.tokens import encode_texts
 
-_ROWS_PER_RANKING = 20_000
+_ROWS_PER_RANKING = 2_000
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 

@@ -15,7 +15,7 @@ import tiktoken
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _OTHER_SPACE = r" ([\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ]|\z)"
-_BYTES_AT_ONCE = 1 << 24
+_BYTES_AT_ONCE = 1 << 22
 
 
 def tokenizer_path(name: str) -> str:
@@ -84,10 +84,10 @@ def _encode_stretch(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
     ids, ends = _word_ids(later.dictionary, path) if len(later) else (np.zeros(0, np.uint32), [])
     pool = np.concatenate([ids, *plain])
     ends = np.concatenate([[0], ends, len(ids) + np.cumsum([len(p) for p in plain])]).astype(np.int64)
-    part = np.empty(len(at_first), np.int64)
+    part = np.empty(len(at_first), np.int32)
     part[~at_first] = later.indices.to_numpy()
     part[at_first] = len(later.dictionary) + np.arange(len(first))
-    length = np.diff(ends)[part]
-    to = np.cumsum(length)
-    found = pool[np.arange(to[-1]) + np.repeat(ends[part] - (to - length), length)]
+    length = np.diff(ends)[part].astype(np.int32)
+    to = np.cumsum(length, dtype=np.int64)
+    found = pool[np.arange(to[-1], dtype=np.int32) + np.repeat((ends[part] - (to - length)).astype(np.int32), length)]
     yield from np.split(found, to[bounds[1:-1] - 1])
