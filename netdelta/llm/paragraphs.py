@@ -17,7 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_CELLS = 24  # three tables of eight
 _DIGESTS_PER_PART = 16
 _MOST_BUCKETS = 1 << 16
 _ROWS_PER_BUCKET = 1000
@@ -25,11 +24,12 @@ _EDGE = r"\n+|(?<=[.!?]) +"
 
 # Takes single digests out of all their cells, round after round; counts what it finds.
 _PEEL = """aggregate(sequence(1, 9), named_struct('cells', cells, 'found', 0L), (state, i) -> transform(
-    array(array_distinct(filter(state.cells, c -> abs(c.n) = 1 and c.check = xxhash64(c.sum)))),
+    array(array_distinct(transform(filter(state.cells, c -> abs(c.n) = 1 and c.check = xxhash64(c.sum)),
+                                   c -> named_struct('n', c.n, 'sum', c.sum, 'check', c.check)))),
     singles -> if(size(singles) = 0, state, named_struct(
-        'cells', transform(state.cells, (cell, at) -> aggregate(
-            filter(singles, s -> (shiftright(s.sum, 9 * int(at div 8)) & 7) = at % 8), cell,
-            (c, s) -> named_struct('n', c.n - s.n, 'sum', c.sum ^ s.sum, 'check', c.check ^ s.check))),
+        'cells', transform(state.cells, cell -> aggregate(
+            filter(singles, s -> (shiftright(s.sum, 9 * int(cell.at div 8)) & 7) = cell.at % 8), cell,
+            (c, s) -> named_struct('at', c.at, 'n', c.n - s.n, 'sum', c.sum ^ s.sum, 'check', c.check ^ s.check))),
         'found', state.found + size(singles))))[0])"""
 
 
@@ -63,7 +63,7 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 
 def _sketches(pairs: DataFrame, attempt: int) -> DataFrame:
-    """The cells of each part of each pair's difference, and how many digests peeling recovers.
+    """The cells of each part of each pair's difference: three tables of eight.
 
     ``pairs`` has ``bucket, row, pair, mine, theirs``.  Later attempts hash anew and use four times the parts.
     """
@@ -71,34 +71,34 @@ def _sketches(pairs: DataFrame, attempt: int) -> DataFrame:
     parts = F.when(F.size("theirs") == 0, 1).otherwise((F.floor(total / _DIGESTS_PER_PART) + 1) * 4 ** attempt)
     signed = lambda side, sign: F.transform(side, lambda d: F.struct(
         (F.xxhash64(d, F.lit(attempt)) if attempt else d).alias("d"), F.lit(sign).cast("long").alias("sign")))
-    rows = (pairs.select("bucket", "row", "pair", parts.alias("parts"),
+    part = ["bucket", "row", "pair", "part"]
+    cell_in = lambda table: F.shiftright("x.d", 9 * table).bitwiseAND(F.lit(7)) + 8 * table
+    return (pairs.select("bucket", "row", "pair", parts.alias("parts"),
                          F.explode(F.concat(signed("mine", 1), signed("theirs", -1))).alias("x"))
             .select("bucket", "row", "pair", F.pmod(F.shiftrightunsigned("x.d", 30), "parts").alias("part"),
-                    "x.d", "x.sign", F.xxhash64("x.d").alias("check")))
-    own = lambda i, value: F.when(F.shiftright("d", 9 * (i // 8)).bitwiseAND(F.lit(7)) == i % 8, value)
-    nothing = F.lit(0).cast("long")
-    sums = [x for i in range(_CELLS) for x in (
-        F.coalesce(F.sum(own(i, F.col("sign"))), nothing).alias(f"n{i}"),
-        F.coalesce(F.bit_xor(own(i, F.col("d"))), nothing).alias(f"sum{i}"),
-        F.coalesce(F.bit_xor(own(i, F.col("check"))), nothing).alias(f"check{i}"))]
-    cells = F.array(*[F.struct(F.col(f"n{i}").alias("n"), F.col(f"sum{i}").alias("sum"), F.col(f"check{i}").alias("check"))
-                      for i in range(_CELLS)])
-    return rows.groupBy("bucket", "row", "pair", "part").agg(*sums).select("bucket", "row", "pair", cells.alias("cells"))
+                    "x.d", "x.sign", F.xxhash64("x.d").alias("check"),
+                    F.explode(F.array(*[cell_in(table) for table in range(3)])).alias("at"))
+            .groupBy(*part, "at").agg(F.sum("sign").alias("n"), F.bit_xor("d").alias("sum"),
+                                      F.bit_xor("check").alias("check"))
+            .groupBy(*part).agg(F.sort_array(F.collect_list(F.struct("at", "n", "sum", "check"))).alias("cells"))
+            .drop("part"))
 
 
 def differences(pairs: DataFrame) -> DataFrame:
     """``(bucket, row, pair, differing)``: how many paragraph digests only one side of each pair has."""
-    done, attempt = [], 0
-    while attempt == 0 or not pairs.isEmpty():
-        peeled = _sketches(pairs, attempt).withColumn("peeled", F.expr(_PEEL))
+    done, attempt, left = [], 0, pairs
+    while True:
+        peeled = _sketches(left, attempt).withColumn("peeled", F.expr(_PEEL))
         stuck = F.exists("peeled.cells", lambda c: (c["n"] != 0) | (c["sum"] != 0))
         tried = (peeled.select("bucket", "row", "pair", stuck.alias("stuck"), "peeled.found")
                  .groupBy("bucket", "row", "pair").agg(F.max("stuck").alias("stuck"), F.sum("found").alias("differing"))
                  .checkpoint())
         done.append(tried.filter("not stuck").drop("stuck"))
-        pairs = pairs.join(tried.filter("stuck"), ["bucket", "row", "pair"], "left_semi")
+        again = tried.filter("stuck").select("bucket", "row", "pair")
+        if again.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        left = pairs.join(again, ["bucket", "row", "pair"], "left_semi")
         attempt += 1
-    return reduce(DataFrame.unionByName, done)
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
@@ -123,7 +123,8 @@ def compare_versions(docs: DataFrame) -> DataFrame:
                   for name, (a, b) in pairs.items()]
         return texts.select("bucket", "row", F.explode(F.array(*listed)).alias("p")).select("bucket", "row", "p.*")
 
-    written = F.array_join(F.transform("cells", lambda c: F.lower(F.lpad(F.hex(c["sum"]), 16, "0"))), "")
+    written = F.array_join(F.transform("cells", lambda c: F.concat(F.lower(F.lpad(F.hex(c["at"]), 2, "0")),
+                                                                  F.lower(F.lpad(F.hex(c["sum"]), 16, "0")))), "")
     prints = _sketches(sides(own=("own", None), edited=("edited", None)), 0).select("bucket", "row", "pair", written.alias("print"))
     of = lambda pair, value: F.max(F.when(F.col("pair") == pair, F.col(value)))
     prints = prints.groupBy("bucket", "row").agg(of("own", "print").alias("fingerprint"),

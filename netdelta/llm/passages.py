@@ -5,7 +5,7 @@ the first document of each hash; a later document loses the words that such wind
 cover, merged into maximal intervals.
 
 Most windows are unique, so a first pass narrows them down without missing any:
-a window's minimizer is the smallest hash among its half-length stretches.
+a window's minimizer is the smallest hash among its quarter-length stretches.
 Equal windows have equal minimizers, so only windows whose minimizer occurs in
 several documents can repeat, and a document has few distinct minimizers.
 """
@@ -39,10 +39,10 @@ def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def minimizers(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the smallest hash of the half-length stretches inside it."""
-    half = max(1, window // 2)
-    stretches = rolling_hashes(hashes, half)
-    least, span, width = stretches, 1, window - half + 1
+    """For each window, the smallest hash of the quarter-length stretches inside it."""
+    short = max(1, window // 4)
+    stretches = rolling_hashes(hashes, short)
+    least, span, width = stretches, 1, window - short + 1
     while span < width:  # the minimum over a range is that of two overlapping ranges half as long
         step = min(span, width - span)
         least, span = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0], span + step
@@ -58,8 +58,8 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     judged on the input.  Texts shorter than a window stay whole; a null text
     has no words.  Rows without a doc_id neither lose words nor cost others any.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("print"), "text")
-    key = ["doc_id", "print"]
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(F.lit(0xFFFFF)).alias("print"), "text")
+    key = ["doc_id", "print"]  # the short print tells apart rows that share a doc_id and compresses well
 
     def find_minimizers(batches):
         for batch in batches:
