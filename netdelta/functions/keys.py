@@ -53,9 +53,7 @@ def decode_key(key_json_col: Column, name_1: Column, name_2: Column) -> dict[str
     """Parse an encoded key back into ``key_1``, ``key_2`` and ``valid``.
 
     Valid means: the text is a JSON object, its field names are exactly the
-    entity's key names (case matters), the first value is an integer number and
-    the text holds the same JSON value as the canonical encoding of the decoded
-    key.  Invalid keys decode to NULLs.
+    entity's key names (case matters) and the first value is an integer number.  Invalid keys decode to NULLs.
     """
     parsed = F.try_parse_json(key_json_col)
     names = F.json_object_keys(key_json_col)
@@ -65,12 +63,13 @@ def decode_key(key_json_col: Column, name_1: Column, name_2: Column) -> dict[str
     value_2 = F.call_function("get_json_object", key_json_col,
                               F.concat(F.lit("$['"), name_2, F.lit("']")))
     long_1 = F.when(value_1.rlike(r"^-?[0-9]{1,19}$"), value_1.try_cast("bigint"))
-    rebuilt = key_json(name_1, name_2, long_1, value_2)
+    # A number follows its name directly, a string would begin with a quote.
+    as_number = F.concat(json_text(name_1), F.lit(":"), value_1)
     valid = F.coalesce(
         name_1.isNotNull() & parsed.isNotNull()
         & (F.array_sort(names) == F.array_sort(expected))
         & long_1.isNotNull()
-        & (F.to_json(parsed) == F.to_json(F.try_parse_json(rebuilt))),
+        & F.contains(F.to_json(parsed), as_number),
         F.lit(False))
     return {
         "key_1": F.when(valid, long_1),

@@ -25,12 +25,9 @@ def bounded(df: DataFrame, bound: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -
 
 
 def clustered_for_write(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-cluster rows on the folder columns of a partitioned write.
+    """Cluster rows on the folder columns of a partitioned write.
 
-    Rows of one folder land in one task, so each folder gets few files.  The
-    explicit task count (the session's shuffle partitions) keeps adaptive
-    execution from folding a small output into a single task that would then
-    create every folder on its own.
+    Rows of a small folder land in one task, so it gets few files; adaptive
+    execution splits a large folder over several tasks and files.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *cols)
+    return df.hint("rebalance", *[F.col(c) for c in cols])

@@ -102,13 +102,13 @@ def lifecycle_violations(valid: DataFrame) -> DataFrame:
 
 
 def key_churn(valid: DataFrame, since: int, until: int) -> DataFrame:
-    """Keys deleted and inserted again (a D whose next change is an I) in a range."""
+    """Keys deleted and inserted again in a range: a D and the next I, whatever updates lie between."""
     rows = valid.filter((F.col("version") > since) & (F.col("version") <= until))
-    p = with_previous_change(ordered_changes(rows))
-    return (p.groupBy(*KEY_COLUMNS).agg(
-                F.count(F.when((F.col("operation") == "I") & (F.col("prev_operation") == "D"), 1))
-                .alias("reinserts"),
-                F.max("version").alias("last_version"))
+    p = with_previous_change(ordered_changes(rows.filter("operation <> 'U'")))
+    again = (F.col("operation") == "I") & (F.col("prev_operation") == "D")
+    return (p.filter(again).select(*KEY_COLUMNS, "version", F.lit(1).alias("_again"))
+            .unionByName(rows.select(*KEY_COLUMNS, "version", F.lit(0).alias("_again")))
+            .groupBy(*KEY_COLUMNS).agg(F.sum("_again").alias("reinserts"), F.max("version").alias("last_version"))
             .filter(F.col("reinserts") > 0))
 
 

@@ -99,10 +99,13 @@ def change_bursts(valid: DataFrame, sigmas: float = 3.0) -> DataFrame:
             .select("entity_id", "hour", "changes", "mean", "stddev"))
 
 
-def change_volume_forecast(valid: DataFrame, history_days: int = 7, horizon_hours: int = 24) -> DataFrame:
+def change_volume_forecast(valid: DataFrame, history_days: int = 7, horizon_hours: int = 24,
+                           most_growth: float = 3.0) -> DataFrame:
     """Next-day hourly volume per entity: for each hour of the day, the mean of
     that hour over the last ``history_days`` days of the entity's feed (days
     without changes count as 0), scaled by the recent trend of daily totals.
+    The trend counts for at most ``most_growth`` times, so that one burst after a
+    quiet week does not multiply every hour of the forecast.
 
     Columns: ``entity_id, hour, forecast_changes, history_mean``.
     """
@@ -119,7 +122,7 @@ def change_volume_forecast(valid: DataFrame, history_days: int = 7, horizon_hour
              .groupBy("entity_id").agg(
                  F.sum(F.when(F.col("_age") < half, F.col("changes"))).alias("_new"),
                  F.sum(F.when(F.col("_age") >= half, F.col("changes"))).alias("_old")))
-    ratio = F.when(F.col("_old") > 0, F.least(F.lit(3.0), F.col("_new") / F.col("_old"))) \
+    ratio = F.when(F.col("_old") > 0, F.least(F.lit(most_growth), F.col("_new") / F.col("_old"))) \
         .otherwise(F.lit(1.0))
     steps = F.sequence(F.lit(1), F.lit(horizon_hours))
     future = last.select("entity_id", "_last", F.explode(steps).alias("_step")).withColumn(

@@ -219,10 +219,11 @@ def reload_entity(store: ChangeStore, feed: DataFrame, tracked: DataFrame, table
     run_row = run_rows(written, run, started, processed, attempt, None) \
         .withColumn("version", F.lit(top).cast("long")) \
         .withColumn("change_count", F.lit(count).cast("long"))
+    # The run comes first: a stop before the next step leaves the gap unacknowledged, never uncovered.
+    store.append_runs(run_row)
     store.append_expiry(spark.createDataFrame(
         [(entity_id, None, top, processed)],
         "entity_id long, expired_through long, reloaded_through long, recorded_at timestamp_ntz"))
-    store.append_runs(run_row)
     return store.attempt_items(attempt).select(*ITEM_OUT)
 
 

@@ -222,7 +222,8 @@ def key_churn(spark: SparkSession, root: str, since: int = 0, until: int | None
 
 KEY_CHURN_SQL = f"""WITH {VALID_FEED_SQL},
 r AS (SELECT * FROM dist WHERE version > 0 AND version <= {LATEST}),
-p AS (SELECT *, lag(operation) OVER (PARTITION BY entity_id, key_1, key_2 ORDER BY version, seq) AS prev
+p AS (SELECT *, lag(operation) OVER (PARTITION BY entity_id, key_1, key_2, operation = 'U'
+                                     ORDER BY version, seq) AS prev
       FROM r)
 SELECT entity_id, key_1, key_2,
        count(*) FILTER (WHERE operation = 'I' AND prev = 'D') AS reinserts,

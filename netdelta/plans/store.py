@@ -5,7 +5,7 @@ Layout under the store root::
     run_log/                      one row per run (appended)
     item_log/attempt=A/entity_id=E/run_id=R/   items of one run, written by attempt A
     expiry/                       highest expired version per entity (appended)
-    errors/, quarantine/, late_rows/, loaded_documents/   appended reports
+    errors/, quarantine/, late_rows/   appended reports
     snapshots/<name>/generation=N/   whole-table snapshots (journal, registry)
 
 Commit protocol.  A run writes its items under a fresh ``attempt`` folder
@@ -115,7 +115,7 @@ class ChangeStore:
 
     def append_runs(self, rows: DataFrame) -> None:
         rows.select(*[F.col(f.name).cast(f.dataType) for f in STORE_RUN_SCHEMA.fields]) \
-            .coalesce(1).write.mode("append").parquet(self.path("run_log"))
+            .repartition(1).write.mode("append").parquet(self.path("run_log"))
 
     # ------------------------------------------------------------ item log
     def write_items(self, items: DataFrame) -> None:

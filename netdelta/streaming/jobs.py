@@ -15,7 +15,7 @@ from netdelta.operators.lag import entity_state
 from netdelta.operators.netchange import net_changes
 from netdelta.operators.volume import hourly_change_volume
 from netdelta.plans import extract
-from netdelta.plans.document_jobs import load_documents
+from netdelta.plans.document_jobs import load_documents, loaded_documents
 from netdelta.plans.ingest import ingest_batch, prune_to_batch, read_journal
 from netdelta.plans.store import ChangeStore, new_attempt
 from netdelta.session import ensure_checkpoint_dir
@@ -119,8 +119,8 @@ def stream_change_counts(stream: DataFrame, store: ChangeStore, checkpoint: str)
     """Hourly change counts kept current per micro-batch, late rows included.
 
     New distinct changes of a batch (anti-joined against the changes seen so
-    far) are appended to ``seen_changes``, partitioned by hour; only the hours
-    they touch are recounted, and those hour partitions of ``hourly_counts``
+    far) are appended to ``seen_changes``, partitioned by hour; the hours
+    of the batch are recounted, and those hour partitions of ``hourly_counts``
     are replaced (dynamic partition overwrite).
     """
     ensure_checkpoint_dir(store.spark)
@@ -135,12 +135,10 @@ def stream_change_counts(stream: DataFrame, store: ChangeStore, checkpoint: str)
         seen = store.read("seen_changes", SEEN_SCHEMA).filter(F.col("hour").isin(batch_hours))
         new = (fresh.join(seen.select(*CHANGE_ID), _null_safe(fresh, seen, CHANGE_ID), "left_anti")
                .checkpoint(eager=True))
-        hours = [r[0] for r in new.select("hour").distinct().collect()]
         clustered_for_write(new, "hour").write.mode("append").partitionBy("hour") \
             .parquet(store.path("seen_changes"))
-        if not hours:
-            return
-        touched = store.read("seen_changes", SEEN_SCHEMA).filter(F.col("hour").isin(hours))
+        # A replayed batch may find its rows appended but not counted, so all its hours are recounted.
+        touched = store.read("seen_changes", SEEN_SCHEMA).filter(F.col("hour").isin(batch_hours))
         counts = hourly_change_volume(touched.drop("hour").withColumn("context", F.lit(None).cast("binary")))
         clustered_for_write(counts, "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("hour").parquet(store.path("hourly_counts"))
@@ -163,8 +161,7 @@ def stream_document_import(stream: DataFrame, store: ChangeStore, tracked: DataF
         load_documents(store, parsed, table_keys, names, new_attempt(), batch_id)
 
     _run(stream, handle, checkpoint, "document_import")
-    return store.read("loaded_documents", "doc_id long, entity_id long, run_id long, version long, "
-                                          "change_count long, started timestamp_ntz")
+    return loaded_documents(store)
 
 
 # ------------------------------------------------------------------ pending monitor
