@@ -44,7 +44,7 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= 6:
         bits = [[1 if i == 0 or part >> (i - 1) & 1 else -1 for i in range(languages)]
                 for part in range(2 ** max(0, languages - 1) - 1)]
-        return np.array(bits, float).reshape(-1, languages).T
+        return np.array(bits, float).T if bits else np.zeros((languages, 0))
     length = 12 * int(np.ceil(np.log2(languages)))
     for seed in count():
         code = np.random.default_rng(seed).choice([-1.0, 1.0], (languages, length))

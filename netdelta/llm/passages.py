@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_NO_ID = 2**63 - 1
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -58,13 +59,14 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     judged on the input.  Texts shorter than a window stay whole; a null text
     has no words.  Rows without a doc_id neither lose words nor cost others any.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").bitwiseAND(F.lit(0xFFFFF)).alias("print"), "text")
+    # No key is null, so all joins below read the texts from one and the same shuffle.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.xxhash64("text").bitwiseAND(F.lit(0xFFFFF)).alias("print"), "text")
     key = ["doc_id", "print"]  # the short print tells apart rows that share a doc_id and compresses well
 
     def find_minimizers(batches):
         for batch in batches:
-            found = [np.unique(minimizers(word_hashes((t or "").encode().split()), window)).view(np.int64)
-                     for t in batch.column(2).to_pylist()]
+            found = [np.unique(minimizers(word_hashes((text or "").encode().split()), window)).view(np.int64)
+                     if doc_id != _NO_ID else [] for doc_id, text in zip(*(batch.column(i).to_pylist() for i in (0, 2)))]
             yield pa.record_batch([*batch.columns[:2], pa.array(found, pa.list_(pa.int64()))], [*key, "marks"])
 
     marks = (texts.mapInArrow(find_minimizers, "doc_id long, print long, marks array<long>").checkpoint()
@@ -107,4 +109,5 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             yield pa.record_batch([batch.column(0), *columns], ["doc_id", "text", "n_words", "n_removed"])
 
     return (texts.join(repeats, key, "left").select(*key, "text", "starts")
-            .mapInArrow(keep, "doc_id long, text string, n_words long, n_removed long"))
+            .mapInArrow(keep, "doc_id long, text string, n_words long, n_removed long")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID))))
