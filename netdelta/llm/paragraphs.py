@@ -97,7 +97,7 @@ def differences(pairs: DataFrame) -> DataFrame:
         again = tried.filter("stuck").select("bucket", "row", "pair")
         if again.isEmpty():
             return reduce(DataFrame.unionByName, done)
-        left = pairs.join(again, ["bucket", "row", "pair"], "left_semi")
+        left = pairs.join(again, ["bucket", "row", "pair"], "left_semi").repartition("bucket")
         attempt += 1
 
 
@@ -121,7 +121,8 @@ def compare_versions(docs: DataFrame) -> DataFrame:
         none = F.array().cast("array<long>")
         listed = [F.struct(F.lit(name).alias("pair"), F.col(a).alias("mine"), (F.col(b) if b else none).alias("theirs"))
                   for name, (a, b) in pairs.items()]
-        return texts.select("bucket", "row", F.explode(F.array(*listed)).alias("p")).select("bucket", "row", "p.*")
+        # Short digest lists move once; the many cell rows made from them stay where they are.
+        return texts.repartition("bucket").select("bucket", "row", F.explode(F.array(*listed)).alias("p")).select("bucket", "row", "p.*")
 
     written = F.array_join(F.transform("cells", lambda c: F.concat(F.lower(F.lpad(F.hex(c["at"]), 2, "0")),
                                                                   F.lower(F.lpad(F.hex(c["sum"]), 16, "0")))), "")
