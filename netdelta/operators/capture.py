@@ -45,31 +45,23 @@ def rejected_keys(snapshots: DataFrame) -> DataFrame:
             .select(*SNAPSHOT_KEY).distinct())
 
 
-def _join_on_key(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    cond = [left[c].eqNullSafe(right[c]) for c in SNAPSHOT_KEY]
-    return left.join(right, cond, how)
-
-
 def compare_snapshots(snapshots: DataFrame, before_no: int = 1, after_no: int = 2) -> DataFrame:
     """Per comparable key: ``entity_id, key_1, key_2, state`` with state
-    ``I``, ``D``, ``U`` or ``=`` (unchanged)."""
-    bad = rejected_keys(snapshots)
-    clean = _join_on_key(snapshots, bad, "left_anti")
-    cols = SNAPSHOT_KEY + PAYLOAD
-    before = clean.filter(F.col("snapshot_no") == before_no).select(
-        *[F.col(c).alias("b_" + c) for c in cols], F.lit(True).alias("_in_b"))
-    after = clean.filter(F.col("snapshot_no") == after_no).select(
-        *[F.col(c).alias("a_" + c) for c in cols], F.lit(True).alias("_in_a"))
-    cond = [before["b_" + c].eqNullSafe(after["a_" + c]) for c in SNAPSHOT_KEY]
-    both = before.join(after, cond, "full_outer")
-    same = F.lit(True)
-    for c in PAYLOAD:
-        same = same & F.col("b_" + c).eqNullSafe(F.col("a_" + c))
-    state = (F.when(F.col("_in_b").isNull(), F.lit("I"))
-             .when(F.col("_in_a").isNull(), F.lit("D"))
-             .when(~same, F.lit("U")).otherwise(F.lit("=")))
-    return both.select(*[F.coalesce("a_" + c, "b_" + c).alias(c) for c in SNAPSHOT_KEY],
-                       state.alias("state"))
+    ``I``, ``D``, ``U`` or ``=`` (unchanged).
+
+    One scan and one shuffle: rows meet on their key, and both groupings keep that partitioning.
+    """
+    per_copy = (snapshots.filter(F.col("key_1").isNotNull()).repartition(*SNAPSHOT_KEY)
+                .groupBy(*SNAPSHOT_KEY, "snapshot_no")
+                .agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct(*PAYLOAD)).alias("payload")))
+    of = lambda no: F.max(F.when(F.col("snapshot_no") == no, F.col("payload")))
+    both = (per_copy.groupBy(*SNAPSHOT_KEY)
+            .agg(F.max("rows").alias("rows"), of(before_no).alias("before"), of(after_no).alias("after"))
+            .filter((F.col("rows") == 1) & (F.col("before").isNotNull() | F.col("after").isNotNull())))
+    state = (F.when(F.col("before").isNull(), F.lit("I"))
+             .when(F.col("after").isNull(), F.lit("D"))
+             .when(F.col("before") != F.col("after"), F.lit("U")).otherwise(F.lit("=")))
+    return both.select(*SNAPSHOT_KEY, state.alias("state"))
 
 
 def capture_changes(snapshots: DataFrame, version: int, commit_ts: dt.datetime,

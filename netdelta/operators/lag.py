@@ -44,20 +44,15 @@ def extraction_lag(valid: DataFrame, runs: DataFrame, tracked: DataFrame, author
                    clock: dt.datetime) -> DataFrame:
     state = entity_state(tracked, authorities, runs)
     active = state.filter(F.col("active")).select("entity_id", "watermark")
-    rows = _with_state(valid, active, tracked).withColumn(
-        "_pending", F.col("version") > F.col("watermark"))
-    per_version = rows.groupBy("entity_id", "key_1", "key_2", "version").agg(
-        F.count_distinct("seq").alias("_n"), F.min("commit_ts").alias("_ts"),
-        F.first("_pending").alias("_pending"))
-    per_key = per_version.groupBy("entity_id", "key_1", "key_2").agg(
-        F.sum(F.when(F.col("_pending"), F.col("_n"))).alias("_rows"),
-        F.min(F.when(F.col("_pending"), F.col("_ts"))).alias("_ts"),
-        F.max("version").alias("_top"))
-    per_entity = per_key.groupBy("entity_id").agg(
-        F.max("_top").alias("feed_version"),
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("pending_rows"),
-        F.count(F.when(F.col("_rows") > 0, 1)).alias("pending_keys"),
-        F.min("_ts").alias("oldest_pending"))
+    rows = _with_state(valid, active, tracked)
+    tops = rows.groupBy("entity_id").agg(F.max("version").alias("feed_version"))
+    # Only pending rows are told apart by key; older ones count for the top version alone.
+    per_key = (rows.filter(F.col("version") > F.col("watermark"))
+               .groupBy("entity_id", "key_1", "key_2", "version", "seq").agg(F.min("commit_ts").alias("_ts"))
+               .groupBy("entity_id", "key_1", "key_2").agg(F.count("seq").alias("_rows"), F.min("_ts").alias("_ts")))
+    per_entity = tops.join(per_key.groupBy("entity_id").agg(
+        F.sum("_rows").alias("pending_rows"), F.count(F.when(F.col("_rows") > 0, 1)).alias("pending_keys"),
+        F.min("_ts").alias("oldest_pending")), "entity_id", "left")
     lag = ((F.unix_micros(ts_literal(clock).cast("timestamp"))
             - F.unix_micros(F.col("oldest_pending").cast("timestamp"))) / F.lit(1_000_000)).cast("long")
     return (active.join(per_entity, "entity_id", "left")

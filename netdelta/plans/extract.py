@@ -65,6 +65,15 @@ def check_expiry(store: ChangeStore, entity_id: int, watermark: int, accept_gap:
             f"entity {entity_id}: history up to version {expired} expired above watermark {watermark}")
 
 
+def entities_to_reload(store: ChangeStore, entities: DataFrame) -> DataFrame:
+    """Those of ``entities(entity_id, watermark)`` whose history expired above watermark and last reload."""
+    expiry = store.expiry().groupBy("entity_id").agg(
+        F.max("expired_through").alias("expired_through"), F.max("reloaded_through").alias("_reloaded"))
+    covered = F.greatest("watermark", F.coalesce("_reloaded", F.lit(0)))
+    return (entities.select("entity_id", "watermark").join(expiry, "entity_id")
+            .filter(F.col("expired_through") > covered).select("entity_id", "watermark", "expired_through"))
+
+
 def run_rows(items: DataFrame, runs: DataFrame, started: dt.datetime, processed: dt.datetime,
               attempt: str, job_id: str | None, batch_id: int | None = None) -> DataFrame:
     """Run rows for ``runs(entity_id, run_id)`` summarizing ``items``; empty runs included."""
@@ -156,6 +165,7 @@ def extract_active_entities(store: ChangeStore, feed: DataFrame, tracked: DataFr
                             started: dt.datetime | None = None, job_id: str | None = None) -> DataFrame:
     """One run per active keyed entity, all in one job; returns this job's items.
 
+    Entities whose pending history has expired get no run; ``entities_to_reload`` lists them.
     Restarting with the same ``job_id`` skips the entities whose run of this
     job is already logged.
     """
@@ -163,8 +173,9 @@ def extract_active_entities(store: ChangeStore, feed: DataFrame, tracked: DataFr
     job_id = job_id or f"active@{processed.isoformat()}"
     attempt = new_attempt()
     done = store.store_runs().filter(F.col("job_id") == job_id).select("entity_id")
-    entities = (eligible_entities(tracked, table_keys, store.runs())
-                .join(done, "entity_id", "left_anti")
+    eligible = eligible_entities(tracked, table_keys, store.runs())
+    entities = (eligible.join(done, "entity_id", "left_anti")
+                .join(entities_to_reload(store, eligible), "entity_id", "left_anti")
                 .withColumn("run_id", F.col("last_run_id") + 1)
                 .select("entity_id", "watermark", "run_id", "name_1", "name_2"))
     # Fixed before the run log is appended to (it is computed from the run log).

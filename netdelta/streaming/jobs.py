@@ -58,9 +58,11 @@ def stream_extract(stream: DataFrame, store: ChangeStore, tracked: DataFrame, ta
 
     A batch whose id is already in the run log for this job is skipped.  Rows
     at or below the watermark (late arrivals, redeliveries) go to ``late_rows``
-    instead of a run.  Returns the items of all runs of this job.
+    instead of a run.  Returns the items of all runs of this job.  Raises
+    ``ReloadRequired`` at the start if history above the watermark has expired.
     """
     keys = extract.check_entity(tracked, table_keys, entity_id)
+    extract.check_expiry(store, entity_id, extract.entity_position(store, entity_id)[0], False)
     job_id = job_id or f"stream@{entity_id}"
     name_1, name_2 = F.lit(keys["name_1"]), F.lit(keys["name_2"]).cast("string")
 

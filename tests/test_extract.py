@@ -112,3 +112,16 @@ def test_catch_up_runs_cover_versions_in_groups(spark, work_dir):
     runs = {r["run_id"]: r["change_count"] for r in store.store_runs().collect()}
     counted = {r["run_id"]: r["count"] for r in items.groupBy("run_id").count().collect()}
     assert runs == counted
+
+
+def test_active_entities_with_expired_history_are_left_out(spark, work_dir):
+    store, tracked, keys = setup(spark, work_dir)
+    store.append_expiry(spark.createDataFrame(
+        [(1, 11, None, P)], "entity_id long, expired_through long, reloaded_through long, recorded_at timestamp_ntz"))
+    rows = feed(spark, HISTORY)
+    healthy = rows.withColumn("entity_id", F.lit(4).cast("long")).withColumn("key_2", F.lit("a"))
+    items = extract.extract_active_entities(store, rows.unionByName(healthy), tracked, keys, P)
+    assert {r.entity_id for r in items.collect()} == {4}
+    assert {r.entity_id for r in store.store_runs().collect()} == {4}
+    waiting = extract.entities_to_reload(store, extract.eligible_entities(tracked, keys, store.runs()))
+    assert [tuple(r) for r in waiting.collect()] == [(1, 0, 11)]
