@@ -6,36 +6,31 @@ two sketches cancels common paragraphs.  Cells left with a single digest give it
 away; taking it out of its other cells exposes more, until the differing
 paragraphs are recovered.  Where that gets stuck, larger sketches are tried.
 
-Everything runs in native expressions and aggregations.  Texts are shuffled once, and all
-later steps keep that partitioning.
+Everything runs in native expressions.  Texts are shuffled once, to meet the next document;
+sketches are then built, subtracted and peeled inside each row, so that no group can grow hot.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_DIGESTS_PER_PART = 16
+_TABLES, _CELL_BITS = 3, 3
+_DIGESTS_PER_PART = 8
+_DIGESTS_PER_RETRIED_PART = 4
+_PEELING_ROUNDS = 12
+_MOST_SKETCHES = 64  # each try fails for fewer than one part in five
 _MOST_BUCKETS = 1 << 16
 _ROWS_PER_BUCKET = 1000
-_EDGE = r"\n+|(?<=[.!?]) +"
-
-# Takes single digests out of all their cells, round after round; counts what it finds.
-_PEEL = """aggregate(sequence(1, 9), named_struct('cells', cells, 'found', 0L), (state, i) -> transform(
-    array(array_distinct(transform(filter(state.cells, c -> abs(c.n) = 1 and c.check = xxhash64(c.sum)),
-                                   c -> named_struct('n', c.n, 'sum', c.sum, 'check', c.check)))),
-    singles -> if(size(singles) = 0, state, named_struct(
-        'cells', transform(state.cells, cell -> aggregate(
-            filter(singles, s -> (shiftright(s.sum, 9 * int(cell.at div 8)) & 7) = cell.at % 8), cell,
-            (c, s) -> named_struct('at', c.at, 'n', c.n - s.n, 'sum', c.sum ^ s.sum, 'check', c.check ^ s.check))),
-        'found', state.found + size(singles))))[0])"""
 
 
 def digests(text: Column) -> Column:
-    """The distinct digests of a text's paragraphs: its lines, cut after each sentence."""
-    return F.array_distinct(F.transform(F.split(text, _EDGE), lambda p: F.xxhash64(p)))
+    """The distinct digests of a text's paragraphs: its lines, cut at the space after each sentence."""
+    for end in ".!?":
+        text = F.replace(text, F.lit(end + " "), F.lit(end + "\n"))
+    return F.array_distinct(F.transform(F.split(text, "\n"), lambda p: F.xxhash64(p)))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -62,43 +57,89 @@ def with_next(docs: DataFrame) -> DataFrame:
     return spread.withColumn("next_text", F.lead("text", 1, "").over(line)).filter("not guest").drop("guest")
 
 
-def _sketches(pairs: DataFrame, attempt: int) -> DataFrame:
-    """The cells of each part of each pair's difference: three tables of eight.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _number(value: int) -> Column:
+    return F.lit(value).cast("long")
+
+
+def _parts(digests_: Column, per_part: Column) -> Column:
+    """Deal digests to parts of about ``per_part``, by bits that do not choose cells.
+
+    Dealing in two steps keeps the work per digest at the square root of the number of parts.
+    """
+    deal = lambda some, bit, ways: F.transform(F.sequence(_number(0), ways - 1), lambda i: F.filter(
+        some, lambda d: F.pmod(F.shiftrightunsigned(d, bit), ways) == i))
+    parts = F.greatest(F.ceil(F.size(digests_) / per_part), _number(1))
+    first = F.ceil(F.sqrt(parts))
+    return _let(F.struct(first.alias("first"), F.ceil(parts / first).alias("second")), lambda ways: F.flatten(
+        F.transform(deal(digests_, 9, ways["first"]), lambda some: deal(some, 36, ways["second"]))))
+
+
+def _toggled(cells: Column, digests_: Column) -> Column:
+    """Cells after each digest went into, or out of, its cell in each table: both are the same exclusive or."""
+    return F.transform(cells, lambda at: F.aggregate(
+        F.filter(digests_, lambda d: d.bitwiseAND(at["mask"]) == at["bits"]), at,
+        lambda cell, d: F.struct(cell["mask"], cell["bits"], cell["sum"].bitwiseXOR(d).alias("sum"),
+                                 cell["check"].bitwiseXOR(F.xxhash64(d)).alias("check"))))
+
+
+def _sketch(part: Column) -> Column:
+    """The cells of one part: three tables of eight, each with the sums of its digests and of their hashes.
 
-    ``pairs`` has ``bucket, row, pair, mine, theirs``.  Later attempts hash anew and use four times the parts.
+    Three bits of a digest choose its cell in each table.  A digest that two versions share cancels, so the
+    sketch of both versions' digests is the difference of their sketches.
     """
-    total = F.size("mine") + F.size("theirs")
-    parts = F.when(F.size("theirs") == 0, 1).otherwise((F.floor(total / _DIGESTS_PER_PART) + 1) * 4 ** attempt)
-    signed = lambda side, sign: F.transform(side, lambda d: F.struct(
-        (F.xxhash64(d, F.lit(attempt)) if attempt else d).alias("d"), F.lit(sign).cast("long").alias("sign")))
-    part = ["bucket", "row", "pair", "part"]
-    cell_in = lambda table: F.shiftright("x.d", 9 * table).bitwiseAND(F.lit(7)) + 8 * table
-    return (pairs.select("bucket", "row", "pair", parts.alias("parts"),
-                         F.explode(F.concat(signed("mine", 1), signed("theirs", -1))).alias("x"))
-            .select("bucket", "row", "pair", F.pmod(F.shiftrightunsigned("x.d", 30), "parts").alias("part"),
-                    "x.d", "x.sign", F.xxhash64("x.d").alias("check"),
-                    F.explode(F.array(*[cell_in(table) for table in range(3)])).alias("at"))
-            .groupBy(*part, "at").agg(F.sum("sign").alias("n"), F.bit_xor("d").alias("sum"),
-                                      F.bit_xor("check").alias("check"))
-            .groupBy(*part).agg(F.sort_array(F.collect_list(F.struct("at", "n", "sum", "check"))).alias("cells"))
-            .drop("part"))
-
-
-def differences(pairs: DataFrame) -> DataFrame:
-    """``(bucket, row, pair, differing)``: how many paragraph digests only one side of each pair has."""
-    done, attempt, left = [], 0, pairs
-    while True:
-        peeled = _sketches(left, attempt).withColumn("peeled", F.expr(_PEEL))
-        stuck = F.exists("peeled.cells", lambda c: (c["n"] != 0) | (c["sum"] != 0))
-        tried = (peeled.select("bucket", "row", "pair", stuck.alias("stuck"), "peeled.found")
-                 .groupBy("bucket", "row", "pair").agg(F.max("stuck").alias("stuck"), F.sum("found").alias("differing"))
-                 .checkpoint())
-        done.append(tried.filter("not stuck").drop("stuck"))
-        again = tried.filter("stuck").select("bucket", "row", "pair")
-        if again.isEmpty():
-            return reduce(DataFrame.unionByName, done)
-        left = pairs.join(again, ["bucket", "row", "pair"], "left_semi").repartition("bucket")
-        attempt += 1
+    empty = F.array(*[F.struct(_number((1 << _CELL_BITS) - 1 << _CELL_BITS * table).alias("mask"),
+                               _number(cell << _CELL_BITS * table).alias("bits"),
+                               _number(0).alias("sum"), _number(0).alias("check"))
+                      for table in range(_TABLES) for cell in range(1 << _CELL_BITS)])
+    return _toggled(empty, part)
+
+
+def _peel(cells: Column) -> Column:
+    """``(cells, found, more)`` after taking single digests out of all their cells, round after round."""
+    def one_round(state: Column, _: Column) -> Column:
+        single = lambda c: (c["sum"] != 0) & (c["check"] == F.xxhash64(c["sum"]))
+        singles = F.array_distinct(F.transform(F.filter(state["cells"], single), lambda c: c["sum"]))
+        peeled = _let(singles, lambda found: F.struct(
+            F.when(F.size(found) == 0, state["cells"]).otherwise(_toggled(state["cells"], found)).alias("cells"),
+            (state["found"] + F.size(found)).alias("found"), (F.size(found) > 0).alias("more")))
+        return F.when(state["more"], peeled).otherwise(state)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELING_ROUNDS)),
+                       F.struct(cells.alias("cells"), _number(0).alias("found"), F.lit(True).alias("more")), one_round)
+
+
+def differing(mine: Column, theirs: Column) -> Column:
+    """How many digests only one of two arrays of distinct digests has, recovered from subtracted sketches.
+
+    Parts that get stuck are hashed anew into larger sketches until none is left.
+    """
+    def attempt(state: Column, number: Column) -> Column:
+        anew = lambda part: F.transform(part, lambda d: F.xxhash64(d, number))
+        parts = F.when(number == 0, _parts(state["left"][0], F.lit(_DIGESTS_PER_PART))).otherwise(F.flatten(F.transform(
+            state["left"], lambda part: _let(anew(part), lambda ds: _parts(ds, F.lit(_DIGESTS_PER_RETRIED_PART))))))
+        tried = F.transform(parts, lambda part: _let(_peel(_sketch(part)), lambda peeled: F.struct(
+            part.alias("part"), peeled["found"].alias("found"),
+            F.exists(peeled["cells"], lambda c: (c["sum"] != 0) | (c["check"] != 0)).alias("stuck"))))
+        return F.when(F.size(state["left"]) == 0, state).otherwise(_let(tried, lambda all_: F.struct(
+            F.transform(F.filter(all_, lambda t: t["stuck"]), lambda t: t["part"]).alias("left"),
+            F.aggregate(F.filter(all_, lambda t: ~t["stuck"]), state["found"], lambda n, t: n + t["found"]).alias("found"))))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_SKETCHES - 1)),
+                       F.struct(F.array(F.concat(mine, theirs)).alias("left"), _number(0).alias("found")), attempt,
+                       lambda state: F.when(F.size(state["left"]) == 0, state["found"]))
+
+
+def fingerprint(digests_: Column) -> Column:
+    """The digest sums of a text's sketch, in base 64; sketches grow with the text."""
+    sums = F.transform(_parts(digests_, F.lit(_DIGESTS_PER_PART)), lambda part: F.array_join(
+        F.transform(_sketch(part), lambda cell: F.lpad(F.hex(cell["sum"]), 16, "0")), ""))
+    return F.base64(F.unhex(F.array_join(sums, "")))
 
 
 def compare_versions(docs: DataFrame) -> DataFrame:
@@ -113,26 +154,10 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - half),
                       F.substring("next_text", F.lit(1), half))
     texts = with_next(docs).withColumn("edited", edited).select(
-        "bucket", F.monotonically_increasing_id().alias("row"), "doc_id", F.char_length("text").cast("long").alias("n_chars"),
+        "doc_id", F.char_length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), digests(F.col("text")).alias("own"),
-        digests(F.col("edited")).alias("edited"), digests(F.col("next_text")).alias("next")).checkpoint()
-
-    def sides(**pairs: tuple[str, str | None]) -> DataFrame:
-        none = F.array().cast("array<long>")
-        listed = [F.struct(F.lit(name).alias("pair"), F.col(a).alias("mine"), (F.col(b) if b else none).alias("theirs"))
-                  for name, (a, b) in pairs.items()]
-        # Short digest lists move once; the many cell rows made from them stay where they are.
-        return texts.repartition("bucket").select("bucket", "row", F.explode(F.array(*listed)).alias("p")).select("bucket", "row", "p.*")
-
-    written = F.array_join(F.transform("cells", lambda c: F.concat(F.lower(F.lpad(F.hex(c["at"]), 2, "0")),
-                                                                  F.lower(F.lpad(F.hex(c["sum"]), 16, "0")))), "")
-    prints = _sketches(sides(own=("own", None), edited=("edited", None)), 0).select("bucket", "row", "pair", written.alias("print"))
-    of = lambda pair, value: F.max(F.when(F.col("pair") == pair, F.col(value)))
-    prints = prints.groupBy("bucket", "row").agg(of("own", "print").alias("fingerprint"),
-                                                 of("edited", "print").alias("edited_fingerprint"))
-    apart = differences(sides(edited=("own", "edited"), next=("own", "next"))).groupBy("bucket", "row").agg(
-        of("edited", "differing").alias("from_edited"), of("next", "differing").alias("from_next"))
-    near = lambda other, apart: (1 - F.col(apart) / (F.size("own") + F.size(other)))
-    return (texts.join(prints, ["bucket", "row"]).join(apart, ["bucket", "row"])
-            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                    near("edited", "from_edited").alias("near_edited"), near("next", "from_next").alias("near_next")))
+        digests(F.col("edited")).alias("edited"), digests(F.col("next_text")).alias("next"))
+    near = lambda other: 1 - differing(F.col("own"), F.col(other)) / (F.size("own") + F.size(other))
+    return texts.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
+                        fingerprint(F.col("edited")).alias("edited_fingerprint"),
+                        near("edited").alias("near_edited"), near("next").alias("near_next"))
