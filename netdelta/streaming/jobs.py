@@ -180,6 +180,8 @@ def stream_pending_monitor(stream: DataFrame, store: ChangeStore, tracked: DataF
     against ``pending_keys``) to per-entity counters; the counter table, one
     row per active table, is written as a new snapshot generation per batch.
     A batch whose id is not above the last snapshot's is a replay and skipped.
+    Changes and keys are stored with their batch id: a batch that stopped before its
+    snapshot finds its own rows stored and counts them again as new.
     """
     spark = store.spark
     ensure_checkpoint_dir(spark)
@@ -190,8 +192,8 @@ def stream_pending_monitor(stream: DataFrame, store: ChangeStore, tracked: DataF
     if not store.paths.exists(state_path):
         state.write.parquet(state_path)
     start = spark.read.parquet(state_path)
-    change_schema = "entity_id long, key_1 long, key_2 string, version long, seq long"
-    key_schema = "entity_id long, key_1 long, key_2 string"
+    change_schema = "entity_id long, key_1 long, key_2 string, version long, seq long, batch_id long"
+    key_schema = "entity_id long, key_1 long, key_2 string, batch_id long"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = store.snapshot("pending_monitor")
@@ -203,12 +205,15 @@ def stream_pending_monitor(stream: DataFrame, store: ChangeStore, tracked: DataF
         rows = valid_rows(batch).join(bounded(start, tracked), "entity_id", "inner").persist()
         top = rows.groupBy("entity_id").agg(F.max("version").alias("_top"))
         fresh = rows.filter(F.col("version") > F.col("watermark")).select(*CHANGE_ID).distinct()
-        seen = prune_to_batch(store.read("pending_changes", change_schema), fresh)
-        new = fresh.join(seen, _null_safe(fresh, seen, CHANGE_ID), "left_anti").checkpoint(eager=True)
-        keys_seen = store.read("pending_keys", key_schema)
+        earlier = F.col("batch_id") < batch_id
+        seen = prune_to_batch(store.read("pending_changes", change_schema).filter(earlier), fresh)
+        new = fresh.join(seen, _null_safe(fresh, seen, CHANGE_ID), "left_anti") \
+            .withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
+        keys_seen = store.read("pending_keys", key_schema).filter(earlier)
         new_keys = new.select(*KEY_COLUMNS).distinct()
         new_keys = new_keys.join(keys_seen, _null_safe(new_keys, keys_seen, KEY_COLUMNS),
-                                 "left_anti").checkpoint(eager=True)
+                                 "left_anti") \
+            .withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
         clustered_for_write(new, "entity_id").write.mode("append").partitionBy("entity_id") \
             .parquet(store.path("pending_changes"))
         new_keys.write.mode("append").parquet(store.path("pending_keys"))

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from netdelta.plans.store import ChangeStore
@@ -66,3 +68,48 @@ def test_runs_per_batch_with_replay_and_late_rows(spark, work_dir):
     late = store.read("late_rows", jobs.LATE_SCHEMA)
     assert as_set(late, "key_1", "version", "watermark") == {(3, 4, 6)}
     assert items.filter(F.col("run_id") == 2).agg(F.min("version")).first()[0] > 6
+
+
+@pytest.fixture()
+def arrivals(spark, work_dir):
+    """Two feed files; the second repeats a change of the first."""
+    folder = f"{work_dir}/arrivals"
+    for rows in ([(1, 1, None, 5, 0, "I"), (1, 2, None, 6, 0, "I")],
+                 [(1, 2, None, 6, 0, "I"), (1, 2, None, 7, 0, "U"), (1, 3, None, 8, 0, "I")]):
+        feed(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def _fail_at_call(monkeypatch, owner, name, number):
+    """Let the given call of a function fail once, as if the job were stopped there."""
+    real, calls = getattr(owner, name), []
+
+    def stopping(*args, **kwargs):
+        calls.append(name)
+        if len(calls) == number:
+            raise RuntimeError("stopped")
+        return real(*args, **kwargs)
+    monkeypatch.setattr(owner, name, stopping)
+
+
+@pytest.mark.parametrize("batch", [1, 2])
+def test_pending_monitor_counts_a_batch_that_stopped_before_its_snapshot(spark, work_dir, arrivals, monkeypatch, batch):
+    tracked = table(spark, "tracked_tables", [(1, 1, "T", "S", True)])
+    runs = table(spark, "extract_runs", [])
+    store = ChangeStore(spark, f"{work_dir}/store")
+    _fail_at_call(monkeypatch, store, "write_snapshot", batch)
+    run = lambda: jobs.stream_pending_monitor(jobs.read_feed_stream(spark, arrivals), store, tracked, runs,
+                                              f"{work_dir}/checkpoint")
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert as_set(run()) == {(1, 3, 4, 8)}
+
+
+@pytest.mark.parametrize("batch", [1, 2])
+def test_hourly_counts_include_a_batch_that_stopped_before_its_recount(spark, work_dir, arrivals, monkeypatch, batch):
+    store = ChangeStore(spark, f"{work_dir}/store")
+    _fail_at_call(monkeypatch, jobs, "hourly_change_volume", batch)
+    run = lambda: jobs.stream_change_counts(jobs.read_feed_stream(spark, arrivals), store, f"{work_dir}/checkpoint")
+    with pytest.raises(StreamingQueryException):
+        run()
+    assert as_set(run(), "entity_id", "inserts", "updates", "deletes", "keys") == {(1, 3, 1, 0, 3)}
