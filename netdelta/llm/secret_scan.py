@@ -4,7 +4,8 @@ Passwords and keys in common formats are found by pattern.  Other secrets are
 random strings, and those give themselves away under a text tokenizer: prose
 and code need one token for several characters, random characters barely
 merge.  A long run with few characters per token is reported unless it is a
-digest of a known length, a UUID or a readable identifier.
+digest of a known length, a UUID or an identifier made of readable words.  Runs are
+judged between the words of a path, which would hide a random part in their midst.
 """
 
 from __future__ import annotations
@@ -23,28 +24,59 @@ KINDS = ("assign", "access", "hex", "random")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                      re.IGNORECASE | re.ASCII)
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_LEAST_RUN = 20
+_RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{_LEAST_RUN},}}")
+_PIECE = re.compile(r"[^/=]+[/=]*")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _DIGEST = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}"
                      r"|[0-9a-fA-F]{128})")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # Words joined by _, -, / or case changes, perhaps with numbers at the end of a word.
-_IDENTIFIER = re.compile(r"(?:[/_=+-]*(?:[A-Z]?[a-z]{2,}|[A-Z]{2,})[0-9]{0,4}|[/_=+-]+[0-9]{1,8})+[/_=+-]*")
+# Letter runs are never tried in shorter parts, so that the time stays linear.
+_IDENTIFIER = re.compile(r"(?:[/_=+-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)[0-9]{0,4}+|[/_=+-]++[0-9]{1,8}+)++[/_=+-]*")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def _is_readable(run: str, tokenizer: str, most_chars_per_token: float) -> bool:
+    """True if ``run`` has the shape of an identifier and its letters merge into tokens as words do."""
+    words = _WORD.findall(run) if _IDENTIFIER.fullmatch(run) else []
+    return sum(map(len, words)) > most_chars_per_token * sum(
+        len(encoding(tokenizer).encode_ordinary(word)) for word in words)
 
 
 def is_random(run: str, tokenizer: str, most_chars_per_token: float) -> bool:
-    """True if ``run`` mixes letters and digits, is no digest or identifier, and hardly merges into tokens."""
-    if (run.isalpha() or not any(c.isdigit() for c in run) or not any(c.isalpha() for c in run)
-            or _DIGEST.fullmatch(run) or _UUID.fullmatch(run) or _IDENTIFIER.fullmatch(run)):
-        return False
-    return len(run) <= most_chars_per_token * len(encoding(tokenizer).encode_ordinary(run))
+    """True if ``run`` has letters, is no digest or readable identifier, and hardly merges into tokens."""
+    return (any(c.isalpha() for c in run) and not _DIGEST.fullmatch(run) and not _UUID.fullmatch(run)
+            and len(run) <= most_chars_per_token * len(encoding(tokenizer).encode_ordinary(run))
+            and not _is_readable(run, tokenizer, most_chars_per_token))
+
+
+def random_parts(text: str, start: int, end: int, tokenizer: str, most_chars_per_token: float) -> list[tuple[int, int]]:
+    """Spans of the random strings in the run ``text[start:end]``.
+
+    Words, digests and UUIDs between the separators / and = part the run.  What lies
+    between them is judged as one string, as random keys may hold separators too.
+    """
+    parts: list[list[int]] = []
+    joined = False
+    for m in _PIECE.finditer(text, start, end):
+        piece = m[0].rstrip("/=")
+        plain = (_DIGEST.fullmatch(piece) or _UUID.fullmatch(piece)
+                 or len(m[0]) > most_chars_per_token * len(encoding(tokenizer).encode_ordinary(m[0])))
+        if not plain and joined:
+            parts[-1][1] = m.end()
+        elif not plain:
+            parts.append([m.start(), m.end()])
+        joined = not plain
+    return [(a, b) for a, b in parts
+            if b - a >= _LEAST_RUN and is_random(text[a:b], tokenizer, most_chars_per_token)]
 
 
 def find_secrets(text: str | None, tokenizer: str, most_chars_per_token: float = 2.0) -> list[tuple[int, str, int]]:
     """``(start, kind, end)`` of each secret, in order of start, then of ``KINDS``; offsets in code points.
 
-    Kinds are searched independently and may overlap, but a random run that
+    Kinds are searched independently and may overlap, but a random string that
     touches a known secret is not reported again.
     """
     found: list[tuple[int, str, int]] = []
@@ -57,9 +89,9 @@ def find_secrets(text: str | None, tokenizer: str, most_chars_per_token: float =
     for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
         found += [(m.start(), kind, m.end()) for start, end in runs for m in pattern.finditer(text, start, end)]
     known = list(found)
-    found += [(start, "random", end) for start, end in runs
-              if not any(a < end and start < b for a, _, b in known)
-              and is_random(text[start:end], tokenizer, most_chars_per_token)]
+    found += [(start, "random", end) for run in runs
+              for start, end in random_parts(text, *run, tokenizer, most_chars_per_token)
+              if not any(a < end and start < b for a, _, b in known)]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 
