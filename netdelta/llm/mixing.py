@@ -2,7 +2,9 @@
 
 Each source gets a target number of words.  Its documents, in a hashed order,
 form blocks; whole passes over the source and then leading blocks fill the
-target, and documents of one more block close the gap.
+target, and documents of one more block close the gap.  A document longer than
+an average block is a block of its own, which is left out where it does not fit,
+so that it cannot keep shorter documents from meeting the target.
 
 The blocks are dealt to output shards by a splitting tree: a node holds how many
 blocks of each source its shards get, and draws from the multivariate
@@ -52,6 +54,25 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
     return np.concatenate([split_quotas(taken, left, rng), split_quotas(quotas - taken, shards - left, rng)])
 
 
+def choose_long(sizes: np.ndarray, rest: float, total: float, rng: np.random.Generator) -> np.ndarray:
+    """Which of a source's long documents to take for ``rest`` of its ``total`` words.
+
+    Each is drawn with the source's share, largest first, if it fits; it is taken
+    anyway where the words after it could not fill what is left.
+    """
+    chosen, gap, after = np.zeros(len(sizes), bool), rest, total
+    order = np.argsort(-sizes, kind="stable")
+    for i, drawn in zip(order, rng.random(len(sizes)) * total < rest):
+        after -= sizes[i]
+        if sizes[i] <= gap and (drawn or after < gap):
+            chosen[i] = True
+            gap -= sizes[i]
+    short, left_out = total - sizes.sum(), order[~chosen[order]]
+    if len(left_out) and abs(sizes[left_out[-1]] - gap) < gap - short:
+        chosen[left_out[-1]] = True
+    return chosen
+
+
 def _fill(gap: float, sizes: np.ndarray) -> np.ndarray:
     """Largest first, the documents that fit into ``gap`` words; one more if that ends nearer to it."""
     order, chosen = np.argsort(-sizes, kind="stable"), np.zeros(len(sizes), bool)
@@ -73,7 +94,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     ``doc_id, print`` (hash of the text), ``source, size`` (words), ``source_size,
     target`` and ``shards``, the output shard of each copy.  Rows without
     words are taken with their block.  Source totals and at most
-    65,536 blocks beside one per source reach the driver.
+    131,072 blocks beside two per source reach the driver.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select(
@@ -90,32 +111,40 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
         "source_no int, source string, source_size long, target double, blocks long")
     hashed = F.xxhash64("doc_id", "print", F.lit(seed))
     placed = (sized.join(F.broadcast(table), sized.source.eqNullSafe(table.source)).drop(table.source)
-              .withColumn("block", F.pmod(hashed, F.col("blocks"))))
-    blocks = placed.groupBy("source_no", "block").agg(F.sum("size").alias("words")).toPandas()
-    blocks = blocks.sort_values(["source_no", "block"], ignore_index=True)
-
-    # Copies of each block: full passes over the source, then leading blocks, then part of the next one.
-    target = targets[blocks.source_no]
-    passes = np.floor(target / np.maximum(sizes[blocks.source_no], 1) + 1e-9).astype(int)
-    rest = target - passes * sizes[blocks.source_no]
-    before = blocks.groupby("source_no").words.cumsum() - blocks.words
-    whole = before + blocks.words <= rest + 1e-6
-    blocks["gap"] = np.where(~whole & (before < rest), rest - before, 0.0)
-    copies = blocks.loc[blocks.index.repeat(passes + whole + (blocks.gap > 0))].drop(columns=["words", "gap"])
-    copies["copy"] = copies.groupby(["source_no", "block"]).cumcount()
+              .withColumn("long", F.col("size") * F.col("blocks") > F.col("source_size"))
+              .withColumn("block", F.when(F.col("long"), hashed).otherwise(F.pmod(hashed, F.col("blocks")))))
+    unit = ["source_no", "long", "block"]
+    blocks = placed.groupBy(*unit).agg(F.sum("size").alias("words")).toPandas()
+    blocks = blocks.sort_values(unit, ignore_index=True)
 
+    # Copies of each block: full passes over the source, then long documents and leading blocks, then part of the next one.
     rng = np.random.default_rng(seed)
+    passes = np.floor(targets / np.maximum(sizes, 1) + 1e-9).astype(int)
+    rests = targets - passes * sizes
+    whole = np.zeros(len(blocks), bool)
+    for i, own in blocks[blocks.long.astype(bool)].groupby("source_no"):
+        whole[own.index] = choose_long(own.words.to_numpy(float), rests[i], sizes[i], rng)
+        rests[i] -= own.words[whole[own.index]].sum()
+    short, rest = ~blocks.long.astype(bool), rests[blocks.source_no]
+    before = blocks.groupby(["source_no", "long"]).words.cumsum() - blocks.words
+    whole |= short & (before + blocks.words <= rest + 1e-6)
+    blocks["gap"] = np.where(short & ~whole & (before < rest), rest - before, 0.0)
+    copies = blocks.loc[blocks.index.repeat(passes[blocks.source_no] + whole + (blocks.gap > 0))]
+    copies = copies.drop(columns=["words", "gap"])
+    copies["copy"] = copies.groupby(unit).cumcount()
+
     quotas = np.bincount(copies.source_no, minlength=len(sources)).astype(np.int64)
     dealt = split_quotas(quotas, shards, rng) if len(sources) else np.zeros((shards, 0), int)
     copies["shard"] = np.concatenate([rng.permutation(np.repeat(np.arange(shards), column)) for column in dealt.T]
                                      or [np.zeros(0, int)])
-    where = copies.sort_values("copy").groupby(["source_no", "block"]).shard.agg(list).rename("shards").reset_index()
-    where = blocks[["source_no", "block", "gap"]].merge(where, "left")
+    where = copies.sort_values("copy").groupby(unit).shard.agg(list).rename("shards").reset_index()
+    where = blocks[[*unit, "gap"]].merge(where, "left")
     where["shards"] = [s if isinstance(s, list) else [] for s in where.shards]
-    rows = [(int(a), int(b), float(g), [int(x) for x in s]) for a, b, g, s in where.itertuples(index=False)]
+    rows = [(int(a), bool(n), int(b), float(g), [int(x) for x in s])
+            for a, n, b, g, s in where.itertuples(index=False)]
     plan = F.broadcast(sized.sparkSession.createDataFrame(
-        rows, "source_no int, block long, gap double, shards array<int>"))
-    planned = placed.join(plan, ["source_no", "block"])
+        rows, "source_no int, long boolean, block long, gap double, shards array<int>"))
+    planned = placed.join(plan, unit)
 
     def close_gap(rows: pd.DataFrame) -> pd.DataFrame:
         return rows.loc[_fill(rows.gap.iloc[0], rows["size"].to_numpy()), ["doc_id", "print", "source_no"]]
