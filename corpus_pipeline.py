@@ -21,8 +21,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drop documents whose language cannot be told: null texts and texts without a letter.
 
     The classifier learns from the ``lang`` column, where it is set, and reads only the text.
+    Where no row has a label, every text with a letter stays.
     """
     model = language.train(docs)
+    if not model.languages:
+        return language.with_letters(docs)
     return language.identify(docs, model).filter(F.col("language.lang") != language.UNDETERMINED).select(docs.columns)
 
 

@@ -132,6 +132,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn("language", predicted(F.col("text")))
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` has a letter."""
+    @F.pandas_udf("boolean")
+    def has_letter(texts):
+        return texts.map(lambda text: text is not None and bool(_LETTER.search(text))).astype(bool)
+
+    return docs.filter(has_letter("text"))
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents, by checksum of the id, kept from learning."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
