@@ -30,10 +30,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-duplicates; rows with one doc_id count as one document."""
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest doc_id; ids may be null or shared."""
+    return simhash.without_near_duplicates(docs, shingle=3, radius=2)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -50,8 +50,8 @@ def simhash(text: str | None, shingle: int, seed: int = 42) -> int:
     return int(np.packbits(ones * 2 > len(first), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id long, simhash long)`` per row of ``docs(doc_id, text)``.
+def fingerprints(docs: DataFrame, shingle: int = 3, key: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``key`` columns and ``simhash``, all long, per row of ``docs`` with these columns and ``text``.
 
     A-Z are lower-cased, words are runs of anything but ASCII white space, and
     repeated shingles count each time.  A text shorter than one shingle hashes
@@ -59,10 +59,11 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """
     def rows(batches):
         for batch in batches:
-            values = np.array([simhash(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "simhash"])
+            values = np.array([simhash(t, shingle) for t in batch.column(len(key)).to_pylist()], np.uint64)
+            yield pa.record_batch([*batch.columns[:-1], pa.array(values.view(np.int64))], [*key, "simhash"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, simhash long")
+    return docs.select(*[F.col(c).cast("long") for c in key], "text").mapInArrow(
+        rows, ", ".join(f"{c} long" for c in [*key, "simhash"]))
 
 
 def free_bits(radius: int) -> list[int]:
@@ -123,3 +124,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(smallest, "root").select("simhash", "component_id")
     return prints.join(named, "simhash").select("doc_id", "simhash", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """One row of ``docs`` for each group of near-duplicates: that with the smallest doc_id, nulls last.
+
+    Rows that share a doc_id are told apart by their texts, so each group keeps a row.
+    """
+    key = ["_id", "_print"]
+    rows = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)),
+                             "_print": F.xxhash64("text")})
+    prints = fingerprints(rows, shingle, tuple(key)).checkpoint()
+    firsts = prints.groupBy("simhash").agg(F.min(F.struct(*key)).alias("first"))
+    roots = components(links(prints, radius))
+    kept = (firsts.join(roots, firsts.simhash == roots.node, "left")
+            .groupBy(F.coalesce("root", "simhash").alias("root")).agg(F.min("first").alias("first")).select("first.*"))
+    return rows.join(kept, key, "left_semi").dropDuplicates(key).select(docs.columns)

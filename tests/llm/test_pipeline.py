@@ -7,3 +7,11 @@ def test_an_unlabelled_corpus_keeps_its_texts(spark):
     rows = [(1, "the house", None), (2, None, None), (3, "12 34 !", None), (4, "", None), (5, "été", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 5}
+
+
+def test_each_group_of_near_duplicates_keeps_one_row(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(40)) for w in ("oak", "elm", "fir", "ash"))
+    rows = [(None, one), (None, two), (7, two), (5, three), (5, four), (5, four), (6, four), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, one), (7, two), (5, three), (5, four)], key=str)
