@@ -30,27 +30,36 @@ _RECORD = ("page_id long, url string, record_type string, payload_digest string,
 
 
 def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``(page_id, url, html, digest, refers_to)``: repeated payloads refer to the smallest page_id that has them."""
+    """``(page_id, url, html, digest, refers_to)``: repeated payloads refer to the smallest page_id that has them.
+
+    Pages without an id can refer to others, but none refers to them.
+    """
     rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256))
     large = rows.filter(F.octet_length("html") >= least_bytes).select("page_id", "digest")
-    firsts = (large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
-              .filter("refers_to < last").drop("last"))
-    repeats = large.join(firsts, "digest").filter("page_id > refers_to").distinct()
-    return rows.join(repeats, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "refers_to")
+    firsts = (large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"),
+                                           F.count_if(F.col("page_id").isNull()).alias("unnamed"))
+              .filter("refers_to < last or refers_to is not null and unnamed > 0").drop("last", "unnamed"))
+    repeats = (large.join(firsts, "digest").filter("page_id > refers_to or page_id is null").distinct()
+               .withColumnsRenamed({"page_id": "_id", "digest": "_digest"}))
+    same = (F.col("digest") == F.col("_digest")) & F.col("page_id").eqNullSafe(F.col("_id"))
+    return rows.join(repeats, same, "left").select("page_id", "url", "html", "digest", "refers_to")
 
 
-def record(page_id: int, url: str | None, html: str, digest: str, refers_to: int | None, date: str) -> bytes:
-    """One response or revisit record with regenerated headers."""
+def record(page_id: int | None, url: str | None, html: str, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One response or revisit record with regenerated headers; without a page id it has no ``Page-ID``."""
     payload = html.encode()
     name = lambda page: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page} {digest}')}>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
-    target = re.sub(r"[^!-~]", lambda c: quote(c[0]), url) if url else f"urn:page:{page_id}"
+    target = re.sub(r"[^!-~]", lambda c: quote(c[0]), url) if url else (
+        f"urn:sha256:{digest}" if page_id is None else f"urn:page:{page_id}")
     headers = {
-        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": name(page_id),
+        "WARC-Type": "response" if refers_to is None else "revisit",
+        "WARC-Record-ID": name(target if page_id is None else page_id),
         "WARC-Date": date, "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha256:{digest}",
-        "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Page-ID": page_id,
+        "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}",
+        **({} if page_id is None else {"Page-ID": page_id}),
         **({} if refers_to is None else {"WARC-Profile": _PROFILE, "WARC-Refers-To": name(refers_to),
                                          "Refers-To-Page-ID": refers_to}),
         "Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
@@ -89,14 +98,15 @@ def write(pages: DataFrame, folder: str, shard_bytes: int = 1 << 28, file_bytes:
           least_bytes: int = 100, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages(page_id, url, html)`` to a new ``folder`` and return its manifest.
 
-    A null html is an empty payload, a null url gets a name from the page id.  Payloads of
+    A null html is an empty payload, a null url gets a name from the page id or, without
+    one, from the payload.  Pages without an id are spread over the shards by payload.  Payloads of
     ``least_bytes`` or more are stored once; rows with the same page_id and payload are all stored.
     ``shard_bytes`` is the uncompressed text per shard, ``file_bytes`` the compressed size at which a
     file is full.  Manifest: ``(file, records, bytes)``.
     """
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     shards = int(total // shard_bytes) + 1
-    sample = pages.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(_SAMPLE).toPandas()
+    sample = pages.select("page_id").dropna().orderBy(F.xxhash64("page_id"), "page_id").limit(_SAMPLE).toPandas()
     ids = np.sort(sample.page_id.to_numpy(np.int64))
     bounds = ids[np.arange(1, shards) * len(ids) // shards] if len(ids) else ids
 
@@ -119,8 +129,11 @@ def write(pages: DataFrame, folder: str, shard_bytes: int = 1 << 28, file_bytes:
         if file:
             yield file.commit()
 
-    (with_revisits(pages, least_bytes).withColumn("shard", shard("page_id"))
-     .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest")
+    unnamed = F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")
+    # The function gets no null, which would turn the ids beside it into floating-point numbers.
+    placed = F.when(F.col("page_id").isNull(), unnamed).otherwise(shard(F.coalesce("page_id", F.lit(0))))
+    (with_revisits(pages, least_bytes).withColumn("shard", placed)
+     .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
      .select("shard", "page_id", "url", "html", "digest", "refers_to")
      .mapInArrow(write_shards, "file string, records long, bytes long").write.parquet(f"{folder}/manifest"))
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
@@ -154,10 +167,10 @@ def read(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
             with store.open_input_stream(f"{path}/data/{name}", compression=None) as raw, gzip.open(raw) as stream:
                 for headers, block in _records(stream):
                     if headers["WARC-Block-Digest"] != f"sha256:{hashlib.sha256(block).hexdigest()}":
-                        raise ValueError(f"{name}: a record of page {headers['Page-ID']} is damaged")
+                        raise ValueError(f"{name}: a record of page {headers.get('Page-ID')} is damaged")
                     http, _, payload = block.partition(b"\r\n\r\n")
-                    refers_to = headers.get("Refers-To-Page-ID")
-                    rows.append((int(headers["Page-ID"]), headers["WARC-Target-URI"], headers["WARC-Type"],
+                    page_id, refers_to = headers.get("Page-ID"), headers.get("Refers-To-Page-ID")
+                    rows.append((page_id and int(page_id), headers["WARC-Target-URI"], headers["WARC-Type"],
                                  headers["WARC-Payload-Digest"].removeprefix("sha256:"),
                                  int(http.rpartition(b":")[2]), refers_to and int(refers_to),
                                  payload.decode() if payloads and not refers_to else None))
