@@ -60,8 +60,8 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     has no words.  Rows without a doc_id neither lose words nor cost others any.
     """
     # No key is null, so all joins below read the texts from one and the same shuffle.
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.xxhash64("text").bitwiseAND(F.lit(0xFFFFF)).alias("print"), "text")
-    key = ["doc_id", "print"]  # the short print tells apart rows that share a doc_id and compresses well
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), F.xxhash64("text").alias("print"), "text")
+    key = ["doc_id", "print"]  # the print tells apart rows that share a doc_id
 
     def find_minimizers(batches):
         for batch in batches:
