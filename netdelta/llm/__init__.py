@@ -2,7 +2,7 @@
 
 Each module holds one operator on DataFrames: packing into fixed-length
 sequences, nearest-neighbour search, document fingerprints, near-duplicate
-groups, language identification, secret scanning, repeated-passage removal,
-chat formatting, web archive writing and source mixing.  ``jobs`` applies them to a
-folder of Parquet tables.
+groups, exact copies, language identification, secret scanning, repeated-passage removal,
+chat formatting, web archive writing, source mixing, collocations and the alignment of two
+tokenizers.  ``jobs`` applies them to a folder of Parquet tables.
 """

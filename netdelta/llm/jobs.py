@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netdelta.llm import (chat, language, mixing, neighbours, packing, paragraphs, passages, secret_scan,
-                          simhash, warc)
+from netdelta.llm import (alignment, chat, collocations, copies, language, mixing, neighbours, packing, paragraphs,
+                          passages, secret_scan, simhash, warc)
 from netdelta.llm.tokens import tokenizer_path
 from netdelta.session import new_work_dir
 
@@ -86,3 +86,25 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document and a half-replaced version of it, and tell how alike they are."""
     return paragraphs.compare_versions(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align a byte-level and a piece tokenization of every document and count how often their tokens meet."""
+    blocks = new_work_dir(spark, "aligned")
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256))
+    (alignment.align(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                     tokenizer_path("piece_bpe_32k.model"))
+     .withColumn("texts", F.transform("texts", lambda t: t.withField("groups", digest(t["groups"]))))
+     .write.option("compression", "zstd").parquet(blocks))
+    return alignment.count_links(spark.read.parquet(blocks)).withColumnRenamed("groups", "groups_sha256")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the documents with equal texts: the largest doc_id of each group stays."""
+    found = copies.find_copies(_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def ranked_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the 2000 strongest phrases of 2 to 3 words in each language of the documents."""
+    return collocations.collocations(_table(spark, folder, "documents"), least=10, longest=3, covered=50, most=2000)

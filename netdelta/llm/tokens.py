@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import tiktoken
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_OTHER_SPACE = r" ([\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ]|\z)"
+OTHER_SPACE = r" ([\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ]|\z)"
 _BYTES_AT_ONCE = 1 << 22
 
 
@@ -43,17 +43,24 @@ def encoding(path: str) -> tiktoken.Encoding:
 
 
 @lru_cache(maxsize=4)
-def _widths(path: str) -> np.ndarray:
+def token_widths(path: str) -> np.ndarray:
     """Bytes of each token."""
     model = encoding(path)
     return np.array([len(model.decode_single_token_bytes(i)) for i in range(model.n_vocab)])
 
 
-def _word_ids(words: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
+def word_ids(words: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the words, each after a space, and where each word's ids end."""
     ids = encoding(path).encode_to_numpy(" " + " ".join(words.to_pylist()), disallowed_special=())
     ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
-    return ids, np.searchsorted(np.cumsum(_widths(path)[ids]), ends) + 1
+    return ids, np.searchsorted(np.cumsum(token_widths(path)[ids]), ends) + 1
+
+
+def stretches(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Starts and ends of runs of texts with about ``size`` bytes each, one text at least."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    run = np.cumsum(sizes, dtype=np.int64) // size
+    return pairwise([*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(texts)])
 
 
 def encode_texts(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
@@ -64,14 +71,12 @@ def encode_texts(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
     text where a space is last or precedes another space character is encoded whole.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
-    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
-    stretch = np.cumsum(sizes) // _BYTES_AT_ONCE
-    for start, end in pairwise([*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(texts)]):
+    for start, end in stretches(texts, _BYTES_AT_ONCE):
         yield from _encode_stretch(texts.slice(start, end - start), path)
 
 
 def _encode_stretch(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
-    whole = pc.match_substring_regex(texts, _OTHER_SPACE)
+    whole = pc.match_substring_regex(texts, OTHER_SPACE)
     words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
     at_first = np.zeros(bounds[-1], bool)
@@ -81,7 +86,7 @@ def _encode_stretch(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
     later = words.filter(pa.array(~at_first)).dictionary_encode()
 
     plain = [encoding(path).encode_to_numpy(t, disallowed_special=()) for t in first]
-    ids, ends = _word_ids(later.dictionary, path) if len(later) else (np.zeros(0, np.uint32), [])
+    ids, ends = word_ids(later.dictionary, path) if len(later) else (np.zeros(0, np.uint32), [])
     pool = np.concatenate([ids, *plain])
     ends = np.concatenate([[0], ends, len(ids) + np.cumsum([len(p) for p in plain])]).astype(np.int64)
     part = np.empty(len(at_first), np.int32)
