@@ -9,6 +9,8 @@ stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,11 @@ def key_json(name_1: Column, name_2: Column, key_1: Column, key_2: Column) -> Co
     return F.concat(first, F.coalesce(second, F.lit("")), F.lit("}"))
 
 
+def same(left: DataFrame, right: DataFrame, cols: Iterable[str]) -> list[Column]:
+    """Join condition on ``cols`` where nulls are equal."""
+    return [left[c].eqNullSafe(right[c]) for c in cols]
+
+
 def key_definitions(table_keys: DataFrame) -> DataFrame:
     """One row per entity with keys: ``entity_id, name_1, name_2, key_count``.
 

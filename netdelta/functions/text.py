@@ -48,9 +48,13 @@ def split_distinct(df: DataFrame, column: str, delimiter: str, id_cols: list[str
 
 
 def arguments(args: Column) -> Column:
-    """Positional, trimmed arguments of a comma-separated list; NULL means none."""
-    return F.when(args.isNull(), F.array().cast("array<string>")) \
-        .otherwise(F.transform(F.split(args, ",", -1), lambda x: F.trim(x)))
+    """Positional, trimmed arguments of a comma-separated list.
+
+    A blank rest after the last comma is no argument, so null, empty and blank lists have none.
+    """
+    parts = F.transform(F.split(args, ",", -1), lambda x: F.trim(x))
+    given = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return F.when(args.isNull(), F.array().cast("array<string>")).otherwise(given)
 
 
 def format_template(template: Column, args: Column) -> Column:

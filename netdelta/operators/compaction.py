@@ -3,8 +3,8 @@
 Below an entity's watermark nobody needs the individual changes any more:
 extraction reads only versions above it, and a reload needs only each key's
 last change.  Compaction keeps every change above the watermark and, per key,
-only the last change at or below it, dropping keys whose last such change is a
-delete.  Net changes after any version at or above the watermark, and the keys
+only the last change at or below it, deletes included: they hold the table's top version and
+tell a later insert of the key from an update.  Net changes after any version at or above the watermark, and the keys
 live at any such version, are the same on the compacted journal.
 """
 
@@ -33,7 +33,6 @@ def compact_journal(journal: DataFrame, watermarks: DataFrame, bound: DataFrame)
     last = below.groupBy(*KEY_COLUMNS).agg(F.max(F.struct(
         "version", "seq", (-F.unix_micros(F.col("ingested_at").cast("timestamp"))).alias("_early"),
         "operation", "context", "commit_ts", "ingested_at")).alias("_l"))
-    kept = (last.filter(F.col("_l.operation") != "D")
-            .select(*KEY_COLUMNS, *[F.col(f"_l.{c}").alias(c) for c in
+    kept = (last.select(*KEY_COLUMNS, *[F.col(f"_l.{c}").alias(c) for c in
                                     ("version", "seq", "operation", "context", "commit_ts", "ingested_at")]))
     return above.unionByName(kept.select(*JOURNAL_COLUMNS))

@@ -199,7 +199,11 @@ def refresh_keys(table_keys: DataFrame, tracked: DataFrame, authorities: DataFra
 # ---------------------------------------------------------------- source requests
 
 def validate_sources(requests: DataFrame, authorities: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per request: accepted, or the number of the first failing check."""
+    """One row per request: accepted, or the number of the first failing check.
+
+    Requests count in ``request_seq`` order.  A location belongs to the sources registered there
+    and to the requests accepted for it before.
+    """
     r = requests.select("request_seq", "name", server_of("server").alias("server"),
                         "database_name", "retention_hours", "endpoint", "broker", "requested_at")
     r = (r.withColumn("_name", norm("name")).withColumn("_srv", norm("server"))
@@ -213,19 +217,13 @@ def validate_sources(requests: DataFrame, authorities: DataFrame, catalog: DataF
                       .join(held, ["_srv", "_db"], "inner")
                       .filter(F.col("_holder") != F.col("_name"))
                       .select("request_seq").distinct().withColumn("_clash_src", F.lit(True)))
-    # An earlier request of the batch asks for the location under a different name:
-    # keep the two earliest names per location and compare with each request.
-    located = r.filter(F.col("_db").isNotNull())
-    firsts = located.groupBy("_srv", "_db", "_name").agg(F.min("request_seq").alias("_first_seq"))
-    ranked = firsts.withColumn("_r", F.row_number().over(
-        Window.partitionBy("_srv", "_db").orderBy("_first_seq", "_name"))).filter(F.col("_r") <= 2)
-    earliest = ranked.groupBy("_srv", "_db").agg(
-        F.max(F.when(F.col("_r") == 1, F.struct("_first_seq", "_name"))).alias("_e1"),
-        F.max(F.when(F.col("_r") == 2, F.struct("_first_seq", "_name"))).alias("_e2"))
-    r = (r.join(servers, "_srv", "left").join(dbs, ["_srv", "_db"], "left")
-         .join(clash_existing, "request_seq", "left").join(earliest, ["_srv", "_db"], "left"))
-    other = F.when(F.col("_e1._name") == F.col("_name"), F.col("_e2")).otherwise(F.col("_e1"))
-    clash_batch = F.coalesce(other["_first_seq"] < F.col("request_seq"), F.lit(False))
+    r = (r.join(servers, "_srv", "left").join(dbs, ["_srv", "_db"], "left").join(clash_existing, "request_seq", "left"))
+    # The earliest request that passes all other checks takes a location; a rejected one holds nothing.
+    holders = (r.filter(F.col("_srv_ok") & F.col("_db_ok") & F.col("_clash_src").isNull())
+               .groupBy("_srv", "_db").agg(F.min(F.struct("request_seq", "_name")).alias("_first")))
+    r = r.join(holders, ["_srv", "_db"], "left")
+    clash_batch = F.coalesce((F.col("_first.request_seq") < F.col("request_seq"))
+                             & (F.col("_first._name") != F.col("_name")), F.lit(False))
     error = (F.when(F.col("database_name").isNull(), F.lit(ERR_DATABASE))
              .when(F.col("_srv_ok").isNull(), F.lit(ERR_SERVER))
              .when(F.coalesce("_clash_src", F.lit(False)) | clash_batch, F.lit(ERR_NAME_CLASH))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netdelta.functions.keys import same
 from netdelta.functions.sizing import bounded, clustered_for_write
 from netdelta.plans.store import ChangeStore
 from netdelta.session import new_work_dir
@@ -25,10 +26,6 @@ QUARANTINE_COLUMNS = JOURNAL_COLUMNS + ["reason"]
 QUARANTINE_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("reason", T.StringType(), True)])
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in cols]
-
-
 def split_feed(feed: DataFrame, tracked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with normalized operation, invalid rows with reason)."""
     known = tracked.select("entity_id").distinct().withColumn("_known", F.lit(True))
@@ -61,12 +58,12 @@ def ingest_batch(store: ChangeStore, feed: DataFrame, tracked: DataFrame) -> Non
     valid, invalid = split_feed(feed, tracked)
     journal = prune_to_batch(store.read("journal", FEED_SCHEMA), valid)
     fresh = distinct_changes(valid)
-    new = fresh.join(journal.select(*CHANGE_ID), _null_safe(fresh, journal, CHANGE_ID), "left_anti")
+    new = fresh.join(journal.select(*CHANGE_ID), same(fresh, journal, CHANGE_ID), "left_anti")
     clustered_for_write(new.select(*JOURNAL_COLUMNS), "entity_id").write.mode("append") \
         .partitionBy("entity_id").parquet(store.path("journal"))
     seen = store.read("quarantine", QUARANTINE_SCHEMA)
     ident = [*CHANGE_ID, "operation", "ingested_at"]
-    invalid.join(seen.select(*ident), _null_safe(invalid, seen, ident), "left_anti") \
+    invalid.join(seen.select(*ident), same(invalid, seen, ident), "left_anti") \
         .select(*QUARANTINE_COLUMNS).write.mode("append").parquet(store.path("quarantine"))
 
 

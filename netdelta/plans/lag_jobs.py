@@ -117,7 +117,7 @@ def journal_compaction(spark: SparkSession, root: str, store_root: str | None =
     compacted = compact_journal(distinct_changes(valid), state, t.tracked_tables)
     location = store.write_snapshot("journal", compacted,
                                     partition_by=["entity_id"])
-    return spark.read.parquet(location).select(*JOURNAL_COLUMNS)
+    return spark.read.schema(compacted.schema).parquet(location).select(*JOURNAL_COLUMNS)
 
 
 JOURNAL_COMPACTION_SQL = f"""WITH {WATERMARKS_SQL.strip()},
@@ -128,8 +128,7 @@ FROM jw WHERE version > watermark
 UNION ALL
 SELECT entity_id, key_1, key_2, version, seq, operation, context, commit_ts, ingested_at FROM (
   SELECT * FROM jw WHERE version <= watermark
-  QUALIFY row_number() OVER (PARTITION BY entity_id, key_1, key_2 ORDER BY version DESC, seq DESC) = 1)
-WHERE operation <> 'D'"""
+  QUALIFY row_number() OVER (PARTITION BY entity_id, key_1, key_2 ORDER BY version DESC, seq DESC) = 1)"""
 
 
 def reload_required(spark: SparkSession, root: str, clock=params.CLOCK) -> DataFrame:

@@ -128,25 +128,26 @@ WITH r AS (
   SELECT request_seq, name, CASE WHEN server IS NULL OR rtrim(server) = '.' THEN '.' ELSE server END
          AS server, database_name, requested_at FROM source_requests
 ),
+checked AS (
+  SELECT r.*, lower(rtrim(server)) AS srv, lower(rtrim(database_name)) AS db, lower(rtrim(name)) AS nname,
+    EXISTS (SELECT 1 FROM server_catalog c WHERE lower(rtrim(c.server)) = lower(rtrim(r.server))) AS server_ok,
+    EXISTS (SELECT 1 FROM server_catalog c WHERE lower(rtrim(c.server)) = lower(rtrim(r.server))
+            AND lower(rtrim(c.database_name)) = lower(rtrim(r.database_name))) AS database_ok,
+    EXISTS (SELECT 1 FROM authorities a WHERE lower(rtrim(a.server)) = lower(rtrim(r.server))
+            AND lower(rtrim(a.database_name)) = lower(rtrim(r.database_name))
+            AND lower(rtrim(a.name)) <> lower(rtrim(r.name))) AS held
+  FROM r
+),
+holder AS (SELECT DISTINCT ON (srv, db) srv, db, request_seq AS first_seq, nname AS first_name
+           FROM checked WHERE database_ok AND NOT held ORDER BY srv, db, request_seq),
 e AS (
-  SELECT r.*,
-    CASE
+  SELECT c.*, CASE
       WHEN database_name IS NULL THEN 51000
-      WHEN NOT EXISTS (SELECT 1 FROM server_catalog c WHERE lower(rtrim(c.server)) = lower(rtrim(r.server)))
-        THEN 51001
-      WHEN EXISTS (SELECT 1 FROM authorities a WHERE lower(rtrim(a.server)) = lower(rtrim(r.server))
-                   AND lower(rtrim(a.database_name)) = lower(rtrim(r.database_name))
-                   AND lower(rtrim(a.name)) <> lower(rtrim(r.name)))
-        OR EXISTS (SELECT 1 FROM r p WHERE p.request_seq < r.request_seq
-                   AND lower(rtrim(p.server)) = lower(rtrim(r.server))
-                   AND lower(rtrim(p.database_name)) = lower(rtrim(r.database_name))
-                   AND lower(rtrim(p.name)) <> lower(rtrim(r.name)))
-        THEN 51003
-      WHEN NOT EXISTS (SELECT 1 FROM server_catalog c WHERE lower(rtrim(c.server)) = lower(rtrim(r.server))
-                       AND lower(rtrim(c.database_name)) = lower(rtrim(r.database_name)))
-        THEN 51000
+      WHEN NOT server_ok THEN 51001
+      WHEN held OR (first_seq < request_seq AND first_name <> nname) THEN 51003
+      WHEN NOT database_ok THEN 51000
     END AS error_number
-  FROM r
+  FROM checked c LEFT JOIN holder USING (srv, db)
 )
 SELECT request_seq, name, server, database_name, error_number IS NULL AS accepted,
        CAST(error_number AS INTEGER) AS error_number

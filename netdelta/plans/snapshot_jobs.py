@@ -42,7 +42,7 @@ def capture_changes(spark: SparkSession, root: str, version: int = params.SNAPSH
     rows = capture.capture_changes(snapshots, version, commit_ts)
     journal = store.path("journal")
     clustered_for_write(rows, "entity_id").write.mode("append").partitionBy("entity_id").parquet(journal)
-    written = spark.read.parquet(journal)
+    written = spark.read.schema(rows.schema).parquet(journal)  # without changes there is no file to tell it
     return written.select("entity_id", "key_1", "key_2", "version", "seq", "operation", "commit_ts")
 
 

@@ -3,23 +3,25 @@
 Layout under the store root::
 
     run_log/                      one row per run (appended)
-    item_log/attempt=A/entity_id=E/run_id=R/   items of one run, written by attempt A
+    item_log/attempt=A/           items that attempt A wrote, sorted by entity and run
     expiry/                       highest expired version per entity (appended)
     errors/, quarantine/, late_rows/   appended reports
     snapshots/<name>/generation=N/   whole-table snapshots (journal, registry)
+    releases/<name>/generation=N/<table>/   tables that are only valid together
 
 Commit protocol.  A run writes its items under a fresh ``attempt`` folder
-first and appends its run row last; the run row names the attempt.  The
-attempt is the top folder level, so a job adds one folder per (entity, run)
-it logs and reads back its own items by listing only its attempt folder.  Readers
-join items to run rows on ``(entity_id, run_id, attempt)``, so the items of an
+first and appends its run row last; the run row names the attempt.  A job adds
+one folder however many entities it logs, and reads its own items back from there; Parquet
+statistics lead a reader to one entity's items.  Readers join items to run rows on ``(entity_id, run_id, attempt)``, so the items of an
 attempt that died before its run row are never visible, and a retry simply
 writes a new attempt.  Nothing is deleted or overwritten in place, which also
 means no job ever writes a path it is reading.  One writer per entity is
 assumed.
 
 Snapshots are written to a new ``generation=N`` folder; readers take the
-highest generation.
+highest complete generation.  A release holds several tables, such as a copy and the
+versions it has reached, and becomes readable when its last table is written.
+A generation that a stopped job left behind is never read, and its number never used again.
 """
 
 from __future__ import annotations
@@ -119,15 +121,12 @@ class ChangeStore:
 
     # ------------------------------------------------------------ item log
     def write_items(self, items: DataFrame) -> None:
-        """Append items, which carry ``attempt``, under ``attempt/entity_id/run_id`` folders."""
-        (clustered_for_write(items.select(*ITEM_COLUMNS, "attempt"), "entity_id", "run_id")
-         .write.mode("append").partitionBy("attempt", "entity_id", "run_id")
+        """Append items, which carry ``attempt``, under their ``attempt`` folder."""
+        rows = clustered_for_write(items.select(*ITEM_COLUMNS, "attempt"), "attempt", "entity_id")
+        (rows.sortWithinPartitions("attempt", "entity_id", "run_id").write.mode("append").partitionBy("attempt")
          .parquet(self.path("item_log")))
 
-    _RAW_ITEM_SCHEMA = T.StructType(
-        [f for f in ITEM_LOG_SCHEMA.fields if f.name not in ("entity_id", "run_id")]
-        + [T.StructField("attempt", T.StringType()), T.StructField("entity_id", T.LongType()),
-           T.StructField("run_id", T.LongType())])
+    _RAW_ITEM_SCHEMA = T.StructType(ITEM_LOG_SCHEMA.fields + [T.StructField("attempt", T.StringType())])
 
     def raw_items(self, attempt: str | None = None) -> DataFrame:
         """Item rows as written, of every attempt or of one."""
@@ -144,6 +143,14 @@ class ChangeStore:
         own = self.raw_items().join(committed, ["entity_id", "run_id", "attempt"], "left_semi")
         return own.select(*ITEM_COLUMNS)
 
+    def all_items(self) -> DataFrame:
+        """Items of all runs, earlier history included; items without a run don't count."""
+        if self.base_items is None:
+            return self.items()
+        known = self.base_items.join(self.base_runs.select("entity_id", "run_id").distinct(), ["entity_id", "run_id"],
+                                     "left_semi")
+        return known.select(*ITEM_COLUMNS).unionByName(self.items())
+
     def attempt_items(self, attempt: str) -> DataFrame:
         return self.raw_items(attempt).select(*ITEM_COLUMNS)
 
@@ -162,17 +169,17 @@ class ChangeStore:
             .coalesce(1).write.mode("append").parquet(self.path("expiry"))
 
     # ------------------------------------------------------------ snapshots
-    def _generations(self, name: str) -> list[int]:
-        found = []
-        for child in self.paths.child_dirs(self.path(f"snapshots/{name}")):
-            if child.startswith("generation="):
-                found.append(int(child.split("=", 1)[1]))
-        return sorted(found)
+    def _generations(self, name: str, marker: str = "_SUCCESS", kind: str = "snapshots") -> tuple[int, int]:
+        """(highest complete generation, highest number used), 0 for none."""
+        base = self.path(f"{kind}/{name}")
+        found = sorted((int(child.split("=", 1)[1]) for child in self.paths.child_dirs(base)
+                        if child.startswith("generation=")), reverse=True)
+        complete = (n for n in found if self.paths.exists(f"{base}/generation={n}/{marker}"))
+        return next(complete, 0), found[0] if found else 0
 
     def write_snapshot(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next generation of snapshot ``name``; return its path."""
-        gens = self._generations(name)
-        location = self.path(f"snapshots/{name}/generation={(gens[-1] + 1) if gens else 1}")
+        location = self.path(f"snapshots/{name}/generation={self._generations(name)[1] + 1}")
         if partition_by:
             df = clustered_for_write(df, *partition_by)
         writer = df.write.mode("errorifexists")
@@ -182,10 +189,34 @@ class ChangeStore:
         return location
 
     def snapshot(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        gens = self._generations(name)
-        if not gens:
+        generation = self._generations(name)[0]
+        if not generation:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(f"snapshots/{name}/generation={gens[-1]}"))
+        return reader.parquet(self.path(f"snapshots/{name}/generation={generation}"))
+
+    # ------------------------------------------------------------ releases
+    _COMPLETE = "complete"
+
+    def publish(self, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write ``tables`` as the next version of release ``name`` and return them as written.
+
+        Until the last file is written, readers see the version before.
+        """
+        location = self.path(f"releases/{name}/generation={self._generations(name, kind='releases')[1] + 1}")
+        for table, rows in tables.items():
+            rows.write.mode("errorifexists").parquet(f"{location}/{table}")
+        self.spark.range(1).coalesce(1).write.parquet(f"{location}/{self._COMPLETE}")
+        return {table: self.spark.read.schema(rows.schema).parquet(f"{location}/{table}")
+                for table, rows in tables.items()}
+
+    def published(self, name: str, schemas: dict[str, T.StructType | str]) -> dict[str, DataFrame] | None:
+        """The tables of the last complete version of release ``name``, or None."""
+        generation = self._generations(name, f"{self._COMPLETE}/_SUCCESS", "releases")[0]
+        if not generation:
+            return None
+        location = self.path(f"releases/{name}/generation={generation}")
+        return {table: self.spark.read.schema(schema).parquet(f"{location}/{table}")
+                for table, schema in schemas.items()}

@@ -24,7 +24,9 @@ def placeholder_coverage(spark: SparkSession, root: str) -> DataFrame:
     return text.placeholder_coverage(TableFolder(spark, root).statement_templates)
 
 
-ARGUMENTS_SQL = "CASE WHEN args IS NULL THEN [] ELSE list_transform(string_split(args, ','), lambda x: trim(x)) END"
+ARGUMENTS_SQL = """CASE WHEN args IS NULL THEN []
+  WHEN trim(string_split(args, ',')[-1]) = '' THEN list_transform(string_split(args, ',')[:-2], lambda x: trim(x))
+  ELSE list_transform(string_split(args, ','), lambda x: trim(x)) END"""
 
 SPLIT_DISTINCT_SQL = """
 WITH t AS (

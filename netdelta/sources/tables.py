@@ -24,6 +24,9 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+# What a tracked row holds besides its key.
+CONTENTS = (("status", _S), ("amount", _D), ("quantity", _I), ("note", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "authorities": _schema(
         ("source_id", _L), ("name", _S), ("server", _S), ("database_name", _S),
@@ -58,7 +61,12 @@ SCHEMAS: dict[str, T.StructType] = {
     "table_requests": _schema(
         ("request_seq", _L), ("source_id", _L), ("table_name", _S), ("schema_name", _S),
         ("requested_at", _TS)),
+    "source_rows": _schema(("entity_id", _L), ("key_1", _L), ("key_2", _S), *CONTENTS),
+    "replica_rows": _schema(("entity_id", _L), ("key_1", _L), ("key_2", _S), *CONTENTS),
 }
+# Logs of an extractor that followed the feed; they read like the other run and item logs.
+SCHEMAS["feed_runs"] = SCHEMAS["extract_runs"]
+SCHEMAS["feed_items"] = SCHEMAS["extracted_items"]
 
 # The feed schema is also the journal schema: a journal is a cleaned feed.
 FEED_SCHEMA = SCHEMAS["row_changes"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from netdelta.functions.keys import key_json
+from netdelta.functions.keys import key_json, same
 from netdelta.functions.sizing import bounded, clustered_for_write
 from netdelta.operators import documents as docs
 from netdelta.operators.lag import entity_state
@@ -41,14 +41,19 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
         raise query.exception()
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in cols]
-
-
 # ------------------------------------------------------------------ extraction
 
 LATE_SCHEMA = T.StructType(FEED_SCHEMA.fields + [
     T.StructField("batch_id", T.LongType()), T.StructField("watermark", T.LongType())])
+COVERED_SCHEMA = "entity_id long, key_1 long, key_2 string, version long, seq long, batch_id long"
+
+
+def starting_watermark(store: ChangeStore, entity_id: int, job_id: str) -> int:
+    """The highest version that runs of other jobs logged for the entity."""
+    others = store.store_runs().filter(~F.col("job_id").eqNullSafe(job_id)).select("entity_id", "version")
+    if store.base_runs is not None:
+        others = others.unionByName(store.base_runs.select("entity_id", "version"))
+    return others.filter(F.col("entity_id") == entity_id).agg(F.max("version")).first()[0] or 0
 
 
 def stream_extract(stream: DataFrame, store: ChangeStore, tracked: DataFrame, table_keys: DataFrame,
@@ -56,14 +61,17 @@ def stream_extract(stream: DataFrame, store: ChangeStore, tracked: DataFrame, ta
                    job_id: str | None = None) -> DataFrame:
     """Extract one entity from a feed stream: one logged run per micro-batch.
 
-    A batch whose id is already in the run log for this job is skipped.  Rows
-    at or below the watermark (late arrivals, redeliveries) go to ``late_rows``
-    instead of a run.  Returns the items of all runs of this job.  Raises
+    A batch whose id is already in the run log for this job is skipped.  A change above the
+    watermark that this job started from is late if a run had passed its version before it
+    first arrived.  Late changes go to ``late_rows``, once each, and to no run; copies of changes
+    that a run covers go nowhere.  Returns the items of all runs of this job.  Raises
     ``ReloadRequired`` at the start if history above the watermark has expired.
     """
     keys = extract.check_entity(tracked, table_keys, entity_id)
     extract.check_expiry(store, entity_id, extract.entity_position(store, entity_id)[0], False)
     job_id = job_id or f"stream@{entity_id}"
+    ensure_checkpoint_dir(store.spark)
+    start = starting_watermark(store, entity_id, job_id)
     name_1, name_2 = F.lit(keys["name_1"]), F.lit(keys["name_2"]).cast("string")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -73,10 +81,18 @@ def stream_extract(stream: DataFrame, store: ChangeStore, tracked: DataFrame, ta
         if logged:
             return
         watermark, last_run = extract.entity_position(store, entity_id)
-        rows = valid_rows(batch.filter(F.col("entity_id") == F.lit(entity_id))).persist()
-        store.append("late_rows", rows.filter(F.col("version") <= watermark).select(
-            *[f.name for f in FEED_SCHEMA.fields], F.lit(batch_id).cast("long").alias("batch_id"),
-            F.lit(watermark).cast("long").alias("watermark")))
+        rows = valid_rows(batch.filter((F.col("entity_id") == F.lit(entity_id)) & (F.col("version") > start))).persist()
+        passed = distinct_changes(rows.filter(F.col("version") <= watermark))
+        # Rows of this batch may be stored already, by an attempt that stopped before its run was logged.
+        covered = store.read("covered_changes", COVERED_SCHEMA).filter(
+            (F.col("entity_id") == entity_id) & (F.col("batch_id") < batch_id))
+        reported = store.read("late_rows", LATE_SCHEMA)
+        late = (passed.join(covered, same(passed, covered, CHANGE_ID), "left_anti")
+                .join(reported, same(passed, reported, CHANGE_ID), "left_anti").checkpoint())
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        store.append("late_rows", late.select(*[f.name for f in FEED_SCHEMA.fields], number,
+                                              F.lit(watermark).cast("long").alias("watermark")))
+        store.append("covered_changes", rows.filter(F.col("version") > watermark).select(*CHANGE_ID, number).distinct())
         run_id, attempt = last_run + 1, new_attempt()
         changes = net_changes(rows, since=watermark)
         store.write_items(changes.select(
@@ -135,7 +151,7 @@ def stream_change_counts(stream: DataFrame, store: ChangeStore, checkpoint: str)
         if not batch_hours:
             return
         seen = store.read("seen_changes", SEEN_SCHEMA).filter(F.col("hour").isin(batch_hours))
-        new = (fresh.join(seen.select(*CHANGE_ID), _null_safe(fresh, seen, CHANGE_ID), "left_anti")
+        new = (fresh.join(seen.select(*CHANGE_ID), same(fresh, seen, CHANGE_ID), "left_anti")
                .checkpoint(eager=True))
         clustered_for_write(new, "hour").write.mode("append").partitionBy("hour") \
             .parquet(store.path("seen_changes"))
@@ -154,13 +170,16 @@ def stream_change_counts(stream: DataFrame, store: ChangeStore, checkpoint: str)
 
 def stream_document_import(stream: DataFrame, store: ChangeStore, tracked: DataFrame,
                            table_keys: DataFrame, checkpoint: str) -> DataFrame:
-    """Load documents as they arrive; repeats of loaded documents are skipped."""
+    """Load documents as they arrive; repeats of loaded documents are skipped.
+
+    An entity's runs follow the order of receipt, so batches may fall anywhere.
+    """
     names = docs.registered_key_names(table_keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         unique = batch.dropDuplicates(["doc_id"])
         parsed = docs.match_entities(docs.parse_documents(unique, names), tracked)
-        load_documents(store, parsed, table_keys, names, new_attempt(), batch_id)
+        load_documents(store, parsed, table_keys, names, new_attempt(), batch_id, ("received_at", "doc_id"))
 
     _run(stream, handle, checkpoint, "document_import")
     return loaded_documents(store)
@@ -207,11 +226,11 @@ def stream_pending_monitor(stream: DataFrame, store: ChangeStore, tracked: DataF
         fresh = rows.filter(F.col("version") > F.col("watermark")).select(*CHANGE_ID).distinct()
         earlier = F.col("batch_id") < batch_id
         seen = prune_to_batch(store.read("pending_changes", change_schema).filter(earlier), fresh)
-        new = fresh.join(seen, _null_safe(fresh, seen, CHANGE_ID), "left_anti") \
+        new = fresh.join(seen, same(fresh, seen, CHANGE_ID), "left_anti") \
             .withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
         keys_seen = store.read("pending_keys", key_schema).filter(earlier)
         new_keys = new.select(*KEY_COLUMNS).distinct()
-        new_keys = new_keys.join(keys_seen, _null_safe(new_keys, keys_seen, KEY_COLUMNS),
+        new_keys = new_keys.join(keys_seen, same(new_keys, keys_seen, KEY_COLUMNS),
                                  "left_anti") \
             .withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint(eager=True)
         clustered_for_write(new, "entity_id").write.mode("append").partitionBy("entity_id") \

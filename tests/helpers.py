@@ -31,3 +31,11 @@ def as_set(df, *cols):
     cols = cols or df.columns
     return {tuple(_plain(r[c]) for c in cols) for r in df.collect()}
 
+
+
+def folder(spark, path, **tables):
+    """Write a table folder: the given DataFrames, and every other table without rows."""
+    for name, schema in SCHEMAS.items():
+        rows = tables.get(name)
+        (spark.createDataFrame([], schema) if rows is None else rows).write.parquet(f"{path}/{name}.parquet")
+    return path

@@ -4,7 +4,9 @@ import datetime as dt
 
 from netdelta.operators.capture import capture_changes, snapshot_change_counts, snapshot_key_violations
 
-from helpers import as_set, table
+from netdelta.plans import document_jobs, lag_jobs, snapshot_jobs
+
+from helpers import as_set, folder, table
 
 T1, T2 = dt.datetime(2026, 3, 9), dt.datetime(2026, 3, 10)
 
@@ -36,3 +38,11 @@ def test_capture(spark):
 def test_equal_snapshots_capture_nothing(spark):
     rows = [snap(no, 1, k, None, amount=float(k)) for no in (1, 2) for k in range(20)]
     assert capture_changes(table(spark, "table_snapshots", rows), 1, T2).count() == 0
+
+
+def test_jobs_without_changes_give_empty_tables(spark, work_dir):
+    rows = [snap(no, 1, k, None, amount=float(k)) for no in (1, 2) for k in range(20)]
+    folder(spark, work_dir, table_snapshots=table(spark, "table_snapshots", rows))
+    for job in (snapshot_jobs.capture_changes, document_jobs.export_change_documents, lag_jobs.journal_compaction):
+        found = job(spark, work_dir)
+        assert found.columns and found.count() == 0

@@ -1,5 +1,7 @@
 """Registry merges on hand-built registries and catalogs."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from netdelta.operators import registry as reg
@@ -74,3 +76,23 @@ def test_enable_with_missing_table(spark):
     off = reg.disable_sources(tracked, [1])
     assert as_set(off.filter(F.col("source_id") == 1), "active") == {(False,)}
     assert as_set(reg.disable_sources(off, [1])) == as_set(off)
+
+
+def test_only_accepted_requests_hold_a_location(spark):
+    """Random batches against a loop that judges one request after the other."""
+    rng = random.Random(4)
+    known = {(".", "salesdb"), ("node-2", "crmdb"), ("node-3", "otherdb")}
+    held = {(s.lower(), d.lower()): {n} for _, n, s, d, *_ in AUTH}
+    rows = [(seq, rng.choice(["sales", "Sales ", "crm", "new", "other"]), rng.choice([None, ".", "node-2", "NODE-3", "node-9"]),
+             rng.choice([None, "salesdb", "CrmDb", "otherdb", "nodb"]), 1, None, None) for seq in range(150)]
+    expected = {}
+    for seq, name, server, database, *_ in rows:
+        name, place = name.lower().rstrip(), ((server or ".").lower(), (database or "").lower())
+        error = (51000 if database is None else 51001 if place[0] not in {s for s, _ in known} else
+                 51003 if held.get(place, {name}) != {name} else 51000 if place not in known else None)
+        if error is None:
+            held.setdefault(place, set()).add(name)
+        expected[seq] = error
+    found = reg.validate_sources(requests(spark, rows), table(spark, "authorities", AUTH),
+                                 table(spark, "server_catalog", CATALOG))
+    assert {r.request_seq: r.error_number for r in found.collect()} == expected

@@ -41,10 +41,14 @@ def test_delimiter_is_literal(spark):
 @pytest.mark.parametrize("template, args, expected", [
     ("{0}.{1}.{2}", "x,y", "x.y.{2}"),
     ("{0}.{1}.{2}", "x,x,y", "x.x.y"),
+    ("{0}.{1}.{2}", "x,,y", "x..y"),
+    ("{0}.{1}.{2}", "x,", "x.{1}.{2}"),
+    ("{0}", "", "{0}"),
+    ("{0}", "  ", "{0}"),
     ("{0}", "{1},z", "z"),
     ("{0}-{0}", " a ", "a-a"),
     ("no placeholders", None, "no placeholders"),
-    ("{1}{0}", "", "{1}"),
+    ("{1}{0}", "", "{1}{0}"),
 ])
 def test_format_template(spark, template, args, expected):
     df = spark.createDataFrame([(template, args)], "template string, args string")
@@ -80,6 +84,7 @@ def _split_rule(value):
 
 def _format_rule(template, args):
     values = [] if args is None else [a.strip(" ") for a in args.split(",")]
+    values = values[:-1] if values and not values[-1] else values
     for i, a in enumerate(values):
         template = template.replace("{" + str(i) + "}", a)
     return template
