@@ -188,11 +188,15 @@ def refresh_keys(table_keys: DataFrame, tracked: DataFrame, authorities: DataFra
                  catalog: DataFrame, source_ids: list[int]) -> DataFrame:
     """Key rows of the chosen sources' tables replaced by the catalog's."""
     chosen = tracked.filter(F.col("source_id").isin(*source_ids))
-    m = table_matches(chosen, authorities, catalog).filter(F.col("found"))
-    fresh = m.select("entity_id", F.posexplode("key_columns").alias("_pos", "column_name")) \
+    return replace_keys(table_keys, table_matches(chosen, authorities, catalog))
+
+
+def replace_keys(table_keys: DataFrame, matches: DataFrame) -> DataFrame:
+    """Key rows of the tables in ``matches`` (see :func:`table_matches`) replaced by the catalog's."""
+    fresh = matches.filter("found").select("entity_id", F.posexplode("key_columns").alias("_pos", "column_name")) \
         .select("entity_id", (F.col("_pos") + 1).cast("int").alias("ordinal"), "column_name")
     kept = (table_keys.dropDuplicates(["entity_id", "ordinal"])
-            .join(chosen.select("entity_id"), "entity_id", "left_anti"))
+            .join(matches.select("entity_id"), "entity_id", "left_anti"))
     return kept.select("entity_id", "ordinal", "column_name").unionByName(fresh)
 
 

@@ -127,6 +127,22 @@ def eligible_entities(tracked: DataFrame, table_keys: DataFrame, runs: DataFrame
         "entity_id", "source_id", "watermark", "last_run_id", "name_1", "name_2")
 
 
+PRUNED_ENTITIES = 1000
+
+
+def rows_ahead(feed: DataFrame, entities: DataFrame) -> DataFrame:
+    """Feed rows that ``entities(entity_id, watermark)`` may still have to read.
+
+    The lowest watermark and, for up to ``PRUNED_ENTITIES`` tables, their ids become literals, which
+    Parquet statistics can use; the exact comparison per table follows in a join.
+    """
+    bounds = entities.agg(F.min("watermark").alias("low"), F.count(F.lit(1)).alias("n")).first()
+    rows = feed.filter(F.col("version") > F.lit(bounds["low"] or 0))
+    if bounds["n"] > PRUNED_ENTITIES:
+        return rows
+    return rows.filter(F.col("entity_id").isin([r[0] for r in entities.select("entity_id").collect()]))
+
+
 def pending_items(feed: DataFrame, entities: DataFrame, tracked: DataFrame) -> DataFrame:
     """Net changes after each listed entity's own watermark, with ``key_json``.
 
@@ -134,7 +150,7 @@ def pending_items(feed: DataFrame, entities: DataFrame, tracked: DataFrame) -> D
     broadcast behind that bound; every other column travels with the key.
     """
     carry = [c for c in entities.columns if c not in ("entity_id", "name_1", "name_2")]
-    rows = valid_rows(feed).join(bounded(entities, tracked), "entity_id", "inner")
+    rows = valid_rows(rows_ahead(feed, entities)).join(bounded(entities, tracked), "entity_id", "inner")
     changes = net_changes(rows, since_col="watermark",
                           keys=[*KEY_COLUMNS, *carry, "name_1", "name_2"])
     return changes.withColumn("key_json", key_json(F.col("name_1"), F.col("name_2"),

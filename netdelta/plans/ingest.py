@@ -73,6 +73,17 @@ def read_journal(store: ChangeStore) -> DataFrame:
     return store.read("journal", FEED_SCHEMA).select(*JOURNAL_COLUMNS)
 
 
+def live_journal(store: ChangeStore) -> DataFrame:
+    """The journal without expired history, as the store's expiry record has it.
+
+    Versions grow with commit time, so what expired lies at or below one version per entity.  Rows are
+    left out when read: expiring writes one small row per entity, and taking in the same feed again still adds nothing.
+    """
+    expired = store.expiry().groupBy("entity_id").agg(F.max("expired_through").alias("_through"))
+    rows = read_journal(store).join(bounded(expired, expired), "entity_id", "left")
+    return rows.filter(F.col("version") > F.coalesce("_through", F.lit(-1))).select(*JOURNAL_COLUMNS)
+
+
 def ingest_change_feed(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Clean journal of the table folder's feed, written to a store; returns the journal."""
     t = TableFolder(spark, root)

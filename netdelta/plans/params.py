@@ -26,6 +26,7 @@ CHOSEN_SOURCES = [3, 7, 21, 90, 99]   # enable/disable targets; 90 is unregister
 CATCH_UP_VERSIONS = 100
 DOCUMENT_BUCKETS = 4
 TOP_K = 10
+DELETED_NATIONS = [3, 7]
 SNAPSHOT_VERSION = 1
 SNAPSHOT_COMMIT_TS = dt.datetime(2026, 3, 10, 0, 0, 0)
 

@@ -40,3 +40,10 @@ def test_jobs_use_no_python_udfs(spark, data_root):
                 feed_jobs.top_changed_keys, lag_jobs.extraction_lag, run_jobs.verify_run_items):
         plan = plan_text(job(spark, root))
         assert "EvalPython" not in plan, job.__name__
+
+
+def test_pending_previews_prune_the_feed(spark, data_root):
+    from netdelta.plans import extract_jobs
+    plan = plan_text(extract_jobs.pending_changes(spark, f"{data_root}/sf0.001"))
+    pushed = re.search(r"PushedFilters: \[[^\]]*GreaterThan\(version,(\d+)\)", plan)
+    assert pushed and "In(entity_id" in plan
