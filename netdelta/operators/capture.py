@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netdelta.functions.clock import ts_literal
@@ -45,7 +45,14 @@ def rejected_keys(snapshots: DataFrame) -> DataFrame:
             .select(*SNAPSHOT_KEY).distinct())
 
 
-def compare_snapshots(snapshots: DataFrame, before_no: int = 1, after_no: int = 2) -> DataFrame:
+def content_digest() -> Column:
+    """32 bytes that are equal for rows with equal payload columns."""
+    text = {"amount": (F.col("amount") + 0.0).cast("string"), "modified_at": F.col("modified_at").cast("string")}
+    return F.unhex(F.sha2(F.to_json(F.struct(*[text.get(c, F.col(c)).alias(c) for c in PAYLOAD])), 256))
+
+
+def compare_snapshots(snapshots: DataFrame, before_no: int = 1, after_no: int = 2,
+                      payload: list[str] = PAYLOAD) -> DataFrame:
     """Per comparable key: ``entity_id, key_1, key_2, state`` with state
     ``I``, ``D``, ``U`` or ``=`` (unchanged).
 
@@ -53,7 +60,7 @@ def compare_snapshots(snapshots: DataFrame, before_no: int = 1, after_no: int =
     """
     per_copy = (snapshots.filter(F.col("key_1").isNotNull()).repartition(*SNAPSHOT_KEY)
                 .groupBy(*SNAPSHOT_KEY, "snapshot_no")
-                .agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct(*PAYLOAD)).alias("payload")))
+                .agg(F.count(F.lit(1)).alias("rows"), F.max(F.struct(*payload)).alias("payload")))
     of = lambda no: F.max(F.when(F.col("snapshot_no") == no, F.col("payload")))
     both = (per_copy.groupBy(*SNAPSHOT_KEY)
             .agg(F.max("rows").alias("rows"), of(before_no).alias("before"), of(after_no).alias("after"))

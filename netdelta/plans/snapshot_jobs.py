@@ -81,3 +81,21 @@ SELECT e.entity_id, coalesce(c.inserts, 0) AS inserts, coalesce(c.updates, 0) AS
 FROM (SELECT DISTINCT entity_id FROM table_snapshots) e
 LEFT JOIN c USING (entity_id) LEFT JOIN r USING (entity_id)"""
 
+
+
+EACH_SNAPSHOT_SQL = f"""
+WITH pairs AS (SELECT snapshot_no AS after_no, lag(snapshot_no) OVER (ORDER BY snapshot_no) AS before_no, max(taken_at) AS commit_ts
+               FROM table_snapshots GROUP BY snapshot_no),
+counted AS (SELECT *, count(*) OVER (PARTITION BY snapshot_no, entity_id, key_1, key_2) AS copies FROM table_snapshots
+            WHERE key_1 IS NOT NULL),
+a AS (SELECT p.*, c.* FROM pairs p JOIN counted c ON c.snapshot_no = p.after_no WHERE before_no IS NOT NULL),
+b AS (SELECT p.*, c.* FROM pairs p JOIN counted c ON c.snapshot_no = p.before_no)
+SELECT coalesce(a.entity_id, b.entity_id) AS entity_id, coalesce(a.key_1, b.key_1) AS key_1, coalesce(a.key_2, b.key_2) AS key_2,
+       CAST(coalesce(a.after_no, b.after_no) AS BIGINT) AS version, CAST(0 AS BIGINT) AS seq,
+       CASE WHEN b.entity_id IS NULL THEN 'I' WHEN a.entity_id IS NULL THEN 'D' ELSE 'U' END AS operation,
+       coalesce(a.commit_ts, b.commit_ts) AS commit_ts
+FROM a FULL OUTER JOIN b ON a.after_no = b.after_no AND a.entity_id = b.entity_id AND a.key_1 = b.key_1
+  AND a.key_2 IS NOT DISTINCT FROM b.key_2
+WHERE coalesce(a.copies, 1) = 1 AND coalesce(b.copies, 1) = 1
+  AND (a.entity_id IS NULL OR b.entity_id IS NULL
+       OR {" OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in capture.PAYLOAD)})"""

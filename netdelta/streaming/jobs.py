@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 from netdelta.functions.keys import key_json, same
 from netdelta.functions.sizing import bounded, clustered_for_write
 from netdelta.operators import documents as docs
+from netdelta.operators.capture import compare_snapshots, content_digest, snapshot_key_violations
 from netdelta.operators.lag import entity_state
 from netdelta.operators.netchange import net_changes
 from netdelta.operators.volume import hourly_change_volume
@@ -112,6 +114,77 @@ def stream_extract(stream: DataFrame, store: ChangeStore, tracked: DataFrame, ta
             .select(*extract.ITEM_OUT))
 
 
+# ------------------------------------------------------------------ snapshots
+
+ROW_DIGESTS_SCHEMA = ("entity_id long, key_1 long, key_2 string, snapshot_no int, taken_at timestamp_ntz, digest binary, "
+                      "attempt string")
+CAPTURED = {"changes": "entity_id long, key_1 long, key_2 string, version long, seq long, operation string, "
+                       "commit_ts timestamp_ntz",
+            "rejects": "snapshot_no int, entity_id long, key_1 long, key_2 string, rows long, reason string",
+            "seen": "batch_id long"}
+
+
+def read_snapshot_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    return (spark.readStream.schema(SCHEMAS["table_snapshots"]).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(folder))
+
+
+def stream_capture_changes(stream: DataFrame, store: ChangeStore, checkpoint: str) -> DataFrame:
+    """Capture changes from table snapshots that arrive in order; returns the journal rows so far.
+
+    Of each row only key and content digest are kept.  A snapshot is compared with the one before it when a later one
+    begins, and the newest when the stream is drained; if more of its rows arrive after that, it is
+    compared again and the new result replaces the old.  Keys that cannot be compared are published as ``rejects``.
+    """
+    ensure_checkpoint_dir(store.spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = store.read("snapshot_batches", "snapshot_no int, batch_id long, attempt string")
+        if arrived.filter(F.col("batch_id") == batch_id).isEmpty():
+            attempt = new_attempt()
+            rows = batch.select(*KEY_COLUMNS, "snapshot_no", "taken_at", content_digest().alias("digest"),
+                                F.lit(attempt).alias("attempt"))
+            clustered_for_write(rows, "snapshot_no").write.mode("append").partitionBy("snapshot_no") \
+                .parquet(store.path("row_digests"))
+            written = store.read("row_digests", ROW_DIGESTS_SCHEMA).filter(F.col("attempt") == attempt)
+            numbers = [r[0] for r in written.select("snapshot_no").distinct().collect()]
+            store.append("snapshot_batches", store.spark.createDataFrame(
+                [(n, batch_id, attempt) for n in numbers], "snapshot_no int, batch_id long, attempt string"))
+        publish_captured(store, complete=False)
+
+    _run(stream, handle, checkpoint, "capture")
+    numbers = publish_captured(store, complete=True)
+    changes = store.spark.createDataFrame([], CAPTURED["changes"])
+    for number in numbers[1:]:
+        changes = changes.unionByName(store.published(f"captured-{number}", CAPTURED)["changes"])
+    return changes
+
+
+def publish_captured(store: ChangeStore, complete: bool) -> list[int]:
+    """Compare every snapshot whose rows, or those before it, are newer than its published result.
+
+    The newest snapshot waits until the stream is ``complete``.  Returns all snapshot numbers in order.
+    """
+    batches = store.read("snapshot_batches", "snapshot_no int, batch_id long, attempt string")
+    newest = dict(batches.groupBy("snapshot_no").agg(F.max("batch_id")).collect())
+    numbers = sorted(newest)
+    rows = store.read("row_digests", ROW_DIGESTS_SCHEMA).join(batches.select("attempt").distinct(), "attempt", "left_semi")
+    for before, after in pairwise(numbers if complete else numbers[:-1]):
+        name, through = f"captured-{after}", max(newest[before], newest[after])
+        last = store.published(name, CAPTURED)
+        if last and last["seen"].first()[0] == through:
+            continue
+        pair = rows.filter(F.col("snapshot_no").isin(before, after))
+        taken = pair.filter(F.col("snapshot_no") == after).agg(F.max("taken_at").alias("commit_ts"))
+        changes = compare_snapshots(pair, before, after, ["digest"]).filter("state != '='")
+        store.publish(name, {
+            "changes": changes.join(F.broadcast(taken)).select(
+                *KEY_COLUMNS, F.lit(after).cast("long").alias("version"), F.lit(0).cast("long").alias("seq"),
+                F.col("state").alias("operation"), "commit_ts"),
+            "rejects": snapshot_key_violations(pair), "seen": store.spark.createDataFrame([(through,)], CAPTURED["seen"])})
+    return numbers
+
+
 # ------------------------------------------------------------------ ingestion
 
 def stream_ingest_feed(stream: DataFrame, store: ChangeStore, tracked: DataFrame,

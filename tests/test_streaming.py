@@ -113,3 +113,26 @@ def test_hourly_counts_include_a_batch_that_stopped_before_its_recount(spark, wo
     with pytest.raises(StreamingQueryException):
         run()
     assert as_set(run(), "entity_id", "inserts", "updates", "deletes", "keys") == {(1, 3, 1, 0, 3)}
+
+
+def test_snapshots_are_compared_however_they_arrive(spark, work_dir):
+    """Three snapshots in several files, with a stop in the middle of one, against the comparison of whole snapshots."""
+    from netdelta.operators.capture import capture_changes
+    rows = [(no, P + dt.timedelta(days=no), 1, key, None, f"s{key * no // 7}", -0.0 if no == 2 else 0.0, key % no, "n", None)
+            for no in (2, 4, 5) for key in range(20) if (key + no) % 5]
+    rows += [(4, P, 1, 3, None, "again", 0.0, 1, "n", None), (5, P, 1, None, None, "no key", 0.0, 1, "n", None)]
+    rows.sort(key=lambda r: r[0])
+    snapshots = table(spark, "table_snapshots", rows)
+    store, incoming = ChangeStore(spark, f"{work_dir}/store"), f"{work_dir}/incoming"
+    for stop in (0, 20, 40):
+        for start in range(stop, min(stop + 20, len(rows)), 7):
+            part = rows[start:min(start + 7, stop + 20)]
+            table(spark, "table_snapshots", part).coalesce(1).write.parquet(f"{incoming}/{start:03d}")
+        found = jobs.stream_capture_changes(jobs.read_snapshot_stream(spark, f"{incoming}/*"), store, f"{work_dir}/checkpoint")
+    expected = set()
+    for before, after in ((2, 4), (4, 5)):
+        pair = snapshots.filter(F.col("snapshot_no").isin(before, after))
+        expected |= as_set(capture_changes(pair, after, P + dt.timedelta(days=after), before, after))
+    assert as_set(found) == expected and len(expected) > 5
+    rejects = store.published("captured-5", jobs.CAPTURED)["rejects"]
+    assert as_set(rejects, "snapshot_no", "key_1", "reason") == {(4, 3, "duplicate_key"), (5, None, "null_key")}
