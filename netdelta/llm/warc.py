@@ -1,7 +1,9 @@
 """Web archives (WARC) written in sorted shards and read back.
 
 Pages are sorted by id into shards whose bounds follow from a hashed sample, so a
-rerun writes the same files whatever the cluster looks like.  A task writes its shard's
+rerun writes the same files whatever the cluster looks like.  Repeated payloads are found by digest
+alone; a note about each travels to its page's shard, so that the pages themselves are
+shuffled once.  Each shard is a task, which writes the
 records to temporary names, rolls to the next file at a compressed size and renames each
 full file.  The manifest, written last, lists the files that count; what a lost
 task left behind is never read.
@@ -23,27 +25,22 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SAMPLE = 4096
+_SAMPLED_PER_SHARD = 16
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = ("page_id long, url string, record_type string, payload_digest string, payload_bytes long, "
            "refers_to long, html string")
 
 
-def with_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``(page_id, url, html, digest, refers_to)``: repeated payloads refer to the smallest page_id that has them.
+def repeated_payloads(rows: DataFrame, least_bytes: int) -> DataFrame:
+    """``(page_id, digest, refers_to)`` of repeats among ``rows(page_id, html, digest)``: the smallest page_id with the payload.
 
     Pages without an id can refer to others, but none refers to them.
     """
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    rows = rows.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256))
     large = rows.filter(F.octet_length("html") >= least_bytes).select("page_id", "digest")
     firsts = (large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"),
                                            F.count_if(F.col("page_id").isNull()).alias("unnamed"))
               .filter("refers_to < last or refers_to is not null and unnamed > 0").drop("last", "unnamed"))
-    repeats = (large.join(firsts, "digest").filter("page_id > refers_to or page_id is null").distinct()
-               .withColumnsRenamed({"page_id": "_id", "digest": "_digest"}))
-    same = (F.col("digest") == F.col("_digest")) & F.col("page_id").eqNullSafe(F.col("_id"))
-    return rows.join(repeats, same, "left").select("page_id", "url", "html", "digest", "refers_to")
+    return large.join(firsts, "digest").filter("page_id > refers_to or page_id is null").distinct()
 
 
 def record(page_id: int | None, url: str | None, html: str, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -94,7 +91,7 @@ class _ShardFile:
         return pa.record_batch([[self.name], [self.records], [self.size]], ["file", "records", "bytes"])
 
 
-def write(pages: DataFrame, folder: str, shard_bytes: int = 1 << 28, file_bytes: int = 1 << 26,
+def write(pages: DataFrame, folder: str, shard_bytes: int = 1 << 27, file_bytes: int = 1 << 26,
           least_bytes: int = 100, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
     """Write ``pages(page_id, url, html)`` to a new ``folder`` and return its manifest.
 
@@ -106,7 +103,8 @@ def write(pages: DataFrame, folder: str, shard_bytes: int = 1 << 28, file_bytes:
     """
     total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     shards = int(total // shard_bytes) + 1
-    sample = pages.select("page_id").dropna().orderBy(F.xxhash64("page_id"), "page_id").limit(_SAMPLE).toPandas()
+    sample = (pages.select("page_id").dropna().orderBy(F.xxhash64("page_id"), "page_id")
+              .limit(_SAMPLED_PER_SHARD * shards).toPandas())
     ids = np.sort(sample.page_id.to_numpy(np.int64))
     bounds = ids[np.arange(1, shards) * len(ids) // shards] if len(ids) else ids
 
@@ -116,24 +114,30 @@ def write(pages: DataFrame, folder: str, shard_bytes: int = 1 << 28, file_bytes:
         return pd.Series(np.searchsorted(bounds, page_id.to_numpy(), side="right"))
 
     def write_shards(batches):
-        file, now, number = None, None, 0
+        file, now, number, noted, known = None, None, 0, None, None
         for batch in batches:
-            for own, *page in zip(*(c.to_pylist() for c in batch.columns)):
+            for own, page_id, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+                if html is None:  # a note on the pages that follow with the same id and payload
+                    noted, known = (page_id, digest), refers_to
+                    continue
+                refers_to = known if noted == (page_id, digest) else None
                 if file and (own != now or file.size >= file_bytes):
                     yield file.commit()
                     file = None
                 number = 0 if own != now else number + (file is None)
                 now = own
                 file = file or _ShardFile(folder, f"part-{own:06}-{number:05}.warc.gz")
-                file.add(record(*page, date))
+                file.add(record(page_id, url, html, digest, refers_to, date))
         if file:
             yield file.commit()
 
     unnamed = F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")
     # The function gets no null, which would turn the ids beside it into floating-point numbers.
     placed = F.when(F.col("page_id").isNull(), unnamed).otherwise(shard(F.coalesce("page_id", F.lit(0))))
-    (with_revisits(pages, least_bytes).withColumn("shard", placed)
-     .repartition(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", "url")
+    rows = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = rows.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256))
+    (rows.unionByName(repeated_payloads(rows, least_bytes), allowMissingColumns=True).withColumn("shard", placed)
+     .repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", "digest", F.col("html").isNotNull(), "url")
      .select("shard", "page_id", "url", "html", "digest", "refers_to")
      .mapInArrow(write_shards, "file string, records long, bytes long").write.parquet(f"{folder}/manifest"))
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
