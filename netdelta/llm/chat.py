@@ -15,14 +15,19 @@ _TURNS_PER_RUN = 1024
 _SUMS = ["turns", "high", "low"]
 
 
+def distinct_turns(turns: DataFrame) -> DataFrame:
+    return turns.select("conv_id", "turn", "role", "text").distinct()
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """``conv_id`` of the conversations that are no prefix of a longer one.
 
     Takes ``turns(conv_id, turn, role, text)``.  Of equal conversations the
     smallest conv_id stays.  Turn numbers are part of the hash; a null number counts as
-    the first turn, and rows with the same number belong together.  Rows without a
-    conv_id are ignored.
+    the first turn, and rows with the same number belong together.  A row that comes again counts once.
+    Rows without a conv_id are ignored.
     """
+    turns = distinct_turns(turns)
     digest = F.xxhash64(F.coalesce("turn", F.lit(-1)).cast("long"), F.coalesce("role", F.lit("")),
                         F.col("text").isNull(), "text")
     # Sums of position-bound hashes do not depend on order, so long conversations add up in parts.
@@ -50,7 +55,7 @@ def render(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im_end|>
     """``(conv_id, n_turns, text)`` per maximal conversation, its turns in chat markup.
 
     Markers inside the texts lose their bar, so that no text can open or close a
-    turn.  A null role is rendered as ``user`` and a null text as an empty one.
+    turn.  A row that comes again is rendered once.  A null role is rendered as ``user`` and a null text as an empty one.
     """
     def safe(c):
         for marker in (start, end):
@@ -59,7 +64,7 @@ def render(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im_end|>
 
     line = F.concat(F.lit(start), safe(F.coalesce("role", F.lit("user"))), F.lit("\n"),
                     safe(F.coalesce("text", F.lit(""))), F.lit(end), F.lit("\n"))
-    kept = turns.join(maximal_conversations(turns), "conv_id", "left_semi")
+    kept = distinct_turns(turns).join(maximal_conversations(turns), "conv_id", "left_semi")
     ordered = F.sort_array(F.collect_list(F.struct(F.coalesce("turn", F.lit(-1)).alias("turn"), line.alias("line"))))
     return kept.groupBy("conv_id").agg(ordered.alias("lines")).select(
         "conv_id", F.size("lines").cast("long").alias("n_turns"), F.array_join("lines.line", "").alias("text"))

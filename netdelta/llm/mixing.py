@@ -154,8 +154,10 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
                .groupBy("source_no").applyInPandas(close_gap, "doc_id long, print long, source_no int")
                .withColumn("chosen", F.lit(True)))
     kept = F.expr("if(gap > 0 and chosen is null, slice(shards, 1, size(shards) - 1), shards)")
-    return planned.join(partial, key, "left").select(
-        "doc_id", "print", "source", "size", "source_size", "target", kept.alias("shards"))
+    partial = partial.withColumnRenamed("doc_id", "_id")
+    match = [planned["doc_id"].eqNullSafe(partial["_id"]), *[planned[c] == partial[c] for c in key[1:]]]
+    return planned.join(partial, match, "left").select(
+        "doc_id", planned["print"], "source", "size", "source_size", "target", kept.alias("shards"))
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:
@@ -165,10 +167,13 @@ def mix(docs: DataFrame, **settings) -> DataFrame:
     are those of ``plan_mix``.  A column named ``shard`` is replaced.
     """
     seed = settings.get("seed", 0)
-    plan = plan_mix(docs, **settings).select("doc_id", "print", "shards").dropDuplicates(["doc_id", "print"])
-    plan = plan.select(F.col("doc_id").alias("_id"), F.col("print").alias("_print"), F.col("shards").alias("_shards"))
-    match = docs["doc_id"].eqNullSafe(plan["_id"]) & (F.xxhash64(docs["text"]) == plan["_print"])
+    key = ["doc_id", "print", "source"]
+    plan = plan_mix(docs, **settings).select(*key, "shards").dropDuplicates(key).select(
+        F.col("doc_id").alias("_id"), F.col("print").alias("_print"), F.col("source").alias("_source"),
+        F.col("shards").alias("_shards"))
+    match = (docs["doc_id"].eqNullSafe(plan["_id"]) & (F.xxhash64(docs["text"]) == plan["_print"])
+             & docs["source"].eqNullSafe(plan["_source"]))
     copies = docs.drop("shard").join(plan, match).select("*", F.posexplode("_shards").alias("_copy", "shard"))
     order = F.xxhash64("_id", "_print", "_copy", F.lit(seed))
     return (copies.withColumn("_order", order).repartition("shard", F.pmod("_order", F.lit(8)))
-            .sortWithinPartitions("shard", "_order").drop("_id", "_print", "_shards", "_copy", "_order"))
+            .sortWithinPartitions("shard", "_order").drop("_id", "_print", "_source", "_shards", "_copy", "_order"))

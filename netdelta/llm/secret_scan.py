@@ -88,10 +88,14 @@ def find_secrets(text: str | None, tokenizer: str, most_chars_per_token: float =
     # Long keys and hexadecimal strings lie inside the long runs.
     for kind, pattern in (("access", _ACCESS), ("hex", _HEX)):
         found += [(m.start(), kind, m.end()) for start, end in runs for m in pattern.finditer(text, start, end)]
-    known = list(found)
-    found += [(start, "random", end) for run in runs
-              for start, end in random_parts(text, *run, tokenizer, most_chars_per_token)
-              if not any(a < end and start < b for a, _, b in known)]
+    known, at, reached = sorted((a, b) for a, _, b in found), 0, 0
+    for run in runs:
+        for start, end in random_parts(text, *run, tokenizer, most_chars_per_token):
+            while at < len(known) and known[at][0] < end:  # both in order of start
+                reached = max(reached, known[at][1])
+                at += 1
+            if reached <= start:
+                found.append((start, "random", end))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
 

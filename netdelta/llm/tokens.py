@@ -36,10 +36,10 @@ def encoding(path: str) -> tiktoken.Encoding:
     alphabet = _byte_alphabet()
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
     ranks = {bytes(alphabet[c] for c in token): i
              for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=4)
@@ -68,7 +68,8 @@ def encode_texts(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
 
     A token never spans a space that a visible character follows, so texts are
     encoded word by word, and each distinct word of a stretch of texts only once.  A
-    text where a space is last or precedes another space character is encoded whole.
+    text where a space is last or precedes another space character is encoded whole, and so is one
+    that holds a special token's string, which becomes that token.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     for start, end in stretches(texts, _BYTES_AT_ONCE):
@@ -77,6 +78,8 @@ def encode_texts(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
 
 def _encode_stretch(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
     whole = pc.match_substring_regex(texts, OTHER_SPACE)
+    for token in encoding(path).special_tokens_set:
+        whole = pc.or_(whole, pc.match_substring(texts, token))
     words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
     bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
     at_first = np.zeros(bounds[-1], bool)
@@ -85,7 +88,7 @@ def _encode_stretch(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
     first = pc.if_else(whole, texts, words.filter(pa.array(at_first))).to_pylist()
     later = words.filter(pa.array(~at_first)).dictionary_encode()
 
-    plain = [encoding(path).encode_to_numpy(t, disallowed_special=()) for t in first]
+    plain = [encoding(path).encode_to_numpy(t, allowed_special="all") for t in first]
     ids, ends = word_ids(later.dictionary, path) if len(later) else (np.zeros(0, np.uint32), [])
     pool = np.concatenate([ids, *plain])
     ends = np.concatenate([[0], ends, len(ids) + np.cumsum([len(p) for p in plain])]).astype(np.int64)
