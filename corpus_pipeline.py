@@ -15,6 +15,7 @@ from netdelta.llm.tokens import tokenizer_path
 from netdelta.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+_ASIDE = "column of the input"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,7 +27,9 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.train(docs)
     if not model.languages:
         return language.with_letters(docs)
-    return language.identify(docs, model).filter(F.col("language.lang") != language.UNDETERMINED).select(docs.columns)
+    told = language.identify(docs.withColumnRenamed("language", _ASIDE), model)  # a column of that name stays
+    kept = told.filter(F.col("language.lang") != language.UNDETERMINED).drop("language")
+    return kept.withColumnRenamed(_ASIDE, "language").select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +47,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target weights; documents of small sources may come twice."""
-    return mixing.mix(docs, weights=(5, 2, 1), share=1.5, most=2.0).select(docs.columns)
+    mixed = mixing.mix(docs.withColumnRenamed("shard", _ASIDE), weights=(5, 2, 1), share=1.5, most=2.0).drop("shard")
+    return mixed.withColumnRenamed(_ASIDE, "shard").select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
