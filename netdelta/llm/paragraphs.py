@@ -66,14 +66,13 @@ def _number(value: int) -> Column:
     return F.lit(value).cast("long")
 
 
-def _parts(digests_: Column, per_part: Column) -> Column:
-    """Deal digests to parts of about ``per_part``, by bits that do not choose cells.
+def _parts(digests_: Column, parts: Column) -> Column:
+    """Deal digests to about ``parts`` parts, by bits that do not choose cells.
 
     Dealing in two steps keeps the work per digest at the square root of the number of parts.
     """
     deal = lambda some, bit, ways: F.transform(F.sequence(_number(0), ways - 1), lambda i: F.filter(
         some, lambda d: F.pmod(F.shiftrightunsigned(d, bit), ways) == i))
-    parts = F.greatest(F.ceil(F.size(digests_) / per_part), _number(1))
     first = F.ceil(F.sqrt(parts))
     return _let(F.struct(first.alias("first"), F.ceil(parts / first).alias("second")), lambda ways: F.flatten(
         F.transform(deal(digests_, 9, ways["first"]), lambda some: deal(some, 36, ways["second"]))))
@@ -90,8 +89,7 @@ def _toggled(cells: Column, digests_: Column) -> Column:
 def _sketch(part: Column) -> Column:
     """The cells of one part: three tables of eight, each with the sums of its digests and of their hashes.
 
-    Three bits of a digest choose its cell in each table.  A digest that two versions share cancels, so the
-    sketch of both versions' digests is the difference of their sketches.
+    Three bits of a digest choose its cell in each table.
     """
     empty = F.array(*[F.struct(_number((1 << _CELL_BITS) - 1 << _CELL_BITS * table).alias("mask"),
                                _number(cell << _CELL_BITS * table).alias("bits"),
@@ -100,6 +98,12 @@ def _sketch(part: Column) -> Column:
     return _toggled(empty, part)
 
 
+def _subtracted(mine: Column, theirs: Column) -> Column:
+    """Cell by cell, one sketch less the other: what both hold cancels."""
+    return F.zip_with(mine, theirs, lambda a, b: F.struct(
+        a["mask"], a["bits"], a["sum"].bitwiseXOR(b["sum"]).alias("sum"), a["check"].bitwiseXOR(b["check"]).alias("check")))
+
+
 def _peel(cells: Column) -> Column:
     """``(cells, found, more)`` after taking single digests out of all their cells, round after round."""
     def one_round(state: Column, _: Column) -> Column:
@@ -114,16 +118,28 @@ def _peel(cells: Column) -> Column:
                        F.struct(cells.alias("cells"), _number(0).alias("found"), F.lit(True).alias("more")), one_round)
 
 
+def _pair(mine: Column, theirs: Column) -> Column:
+    return F.struct(mine.alias("mine"), theirs.alias("theirs"))
+
+
 def differing(mine: Column, theirs: Column) -> Column:
     """How many digests only one of two arrays of distinct digests has, recovered from subtracted sketches.
 
-    Parts that get stuck are hashed anew into larger sketches until none is left.
+    Both versions are dealt to equally many parts, and part by part their sketches are subtracted.
+    Parts that get stuck are hashed anew into larger sketches until none is left; should the last try
+    fail too, the digests are compared themselves.
     """
+    def dealt(pair: Column, per_part: int) -> Column:
+        count = F.greatest(F.ceil((F.size(pair["mine"]) + F.size(pair["theirs"])) / per_part), _number(1))
+        return _let(count, lambda n: F.zip_with(_parts(pair["mine"], n), _parts(pair["theirs"], n), _pair))
+
     def attempt(state: Column, number: Column) -> Column:
-        anew = lambda part: F.transform(part, lambda d: F.xxhash64(d, number))
-        parts = F.when(number == 0, _parts(state["left"][0], F.lit(_DIGESTS_PER_PART))).otherwise(F.flatten(F.transform(
-            state["left"], lambda part: _let(anew(part), lambda ds: _parts(ds, F.lit(_DIGESTS_PER_RETRIED_PART))))))
-        tried = F.transform(parts, lambda part: _let(_peel(_sketch(part)), lambda peeled: F.struct(
+        anew = lambda some: F.transform(some, lambda d: F.xxhash64(d, number))
+        parts = F.when(number == 0, dealt(state["left"][0], _DIGESTS_PER_PART)).otherwise(F.flatten(F.transform(
+            state["left"], lambda pair: _let(_pair(anew(pair["mine"]), anew(pair["theirs"])),
+                                             lambda p: dealt(p, _DIGESTS_PER_RETRIED_PART)))))
+        difference = lambda part: _subtracted(_sketch(part["mine"]), _sketch(part["theirs"]))
+        tried = F.transform(parts, lambda part: _let(_peel(difference(part)), lambda peeled: F.struct(
             part.alias("part"), peeled["found"].alias("found"),
             F.exists(peeled["cells"], lambda c: (c["sum"] != 0) | (c["check"] != 0)).alias("stuck"))))
         return F.when(F.size(state["left"]) == 0, state).otherwise(_let(tried, lambda all_: F.struct(
@@ -131,14 +147,17 @@ def differing(mine: Column, theirs: Column) -> Column:
             F.aggregate(F.filter(all_, lambda t: ~t["stuck"]), state["found"], lambda n, t: n + t["found"]).alias("found"))))
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(_MOST_SKETCHES - 1)),
-                       F.struct(F.array(F.concat(mine, theirs)).alias("left"), _number(0).alias("found")), attempt,
-                       lambda state: F.when(F.size(state["left"]) == 0, state["found"]))
+                       F.struct(F.array(_pair(mine, theirs)).alias("left"), _number(0).alias("found")), attempt,
+                       lambda state: F.when(F.size(state["left"]) == 0, state["found"]).otherwise(
+                           F.size(F.array_except(mine, theirs)) + F.size(F.array_except(theirs, mine))))
 
 
 def fingerprint(digests_: Column) -> Column:
-    """The digest sums of a text's sketch, in base 64; sketches grow with the text."""
-    sums = F.transform(_parts(digests_, F.lit(_DIGESTS_PER_PART)), lambda part: F.array_join(
-        F.transform(_sketch(part), lambda cell: F.lpad(F.hex(cell["sum"]), 16, "0")), ""))
+    """The sums and check sums of a text's sketch, in base 64; sketches grow with the text."""
+    shown = lambda value: F.lpad(F.hex(value), 16, "0")
+    parts = F.greatest(F.ceil(F.size(digests_) / _DIGESTS_PER_PART), _number(1))
+    sums = F.transform(_parts(digests_, parts), lambda part: F.array_join(
+        F.transform(_sketch(part), lambda cell: F.concat(shown(cell["sum"]), shown(cell["check"]))), ""))
     return F.base64(F.unhex(F.array_join(sums, "")))
 
 
