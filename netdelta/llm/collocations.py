@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from netdelta.llm.tokens import stretches
 
 _BITS = 27
-_STRETCH = 1 << 24
+_STRETCH = 1 << 22
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _COUNTS = "lang string, phrase string, n long"
 _SALTS = 200
