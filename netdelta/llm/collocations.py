@@ -110,7 +110,8 @@ def count_phrases(words: Words, longest: int, known: Proposals, counted: Proposa
         hashes = _extended(hashes[:-1], word_hash[length - 1:])
 
 
-def _counted(docs: DataFrame, longest: int, known: Proposals, counted: Proposals | None) -> DataFrame:
+def _counted(docs: DataFrame, longest: int, known: Proposals, counted: Proposals | None, least: int) -> DataFrame:
+    """Phrases counted in one pass over ``docs`` that occur ``least`` times or more, and phrase ``''``."""
     shared = docs.sparkSession.sparkContext.broadcast((known, counted))
 
     def count(batches):
@@ -121,8 +122,12 @@ def _counted(docs: DataFrame, longest: int, known: Proposals, counted: Proposals
                 for found in count_phrases(Words(batch.column(0)[i:j], texts[i:j]), longest, known, counted):
                     yield pa.record_batch([c.cast(t) if isinstance(c, pa.Array) else pa.array(c, t) for c, t in
                                            zip(found, (pa.string(), pa.string(), pa.int64()))], ["lang", "phrase", "n"])
+            pa.default_memory_pool().release_unused()
 
-    return docs.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = docs.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    found = counts.filter((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint()
+    shared.destroy()  # or workers would keep the bitmaps of every pass
+    return found
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
@@ -155,11 +160,10 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, sample:
     docs = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     shorter = lambda counts: counts.filter((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < longest))
     likely = max(2, int(least * sample))
-    proposed = _counted(docs.sample(sample, seed=1), longest - 1, Proposals(None), None)
-    known, counted, passes = _bitmap(shorter(proposed.filter(F.col("n") >= likely))), None, []
+    proposed = _counted(docs.sample(sample, seed=1), longest - 1, Proposals(None), None, likely)
+    known, counted, passes = _bitmap(shorter(proposed)), None, []
     while True:
-        found = _counted(docs, longest, Proposals(known), counted)
-        passes.append(found.filter((F.col("n") >= least) | (F.col("phrase") == "")).checkpoint())
+        passes.append(_counted(docs, longest, Proposals(known), counted, least))
         grown = known | _bitmap(shorter(passes[-1]))
         if np.array_equal(grown, known):
             return reduce(DataFrame.union, passes)
