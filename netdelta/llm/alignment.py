@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from netdelta.llm.tokens import OTHER_SPACE, encoding, stretches, token_widths, word_ids
 
-_BLOCK = 1 << 23
+_BLOCK = 1 << 21
 _TEXTS = ("texts array<struct<doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
           "words array<int>>>")
 _BLOCK_SCHEMA = f"block long, pairs array<long>, holders array<long>, links array<int>, link_ends array<int>, {_TEXTS}"
