@@ -34,6 +34,13 @@ def test_any_range_reads_like_the_feed(spark, work_dir):
     assert len(blocks) < 2 * history.FANOUT * history.LEVELS
 
 
+def test_summary_holds_a_lone_change_once(spark):
+    lone = feed(spark, [(1, key, None, key * 1000, 0, "U") for key in range(1, 50)])
+    assert history.summarize(lone).count() == 49
+    pair = feed(spark, [(1, 1, None, version, 0, "U") for version in (5, 70)])  # they share blocks of 1024 versions and more
+    assert as_set(history.summarize(pair), "level", "widest") == {(0, 1), *[(level, level) for level in range(2, history.LEVELS)]}
+
+
 def test_impact_follows_circles_and_ends(spark):
     people = [(1, None), (2, 1), (3, 2), (4, 3), (4, 9), (5, 6), (6, 5), (1, 4), (None, 2)]
     tables = {"person": spark.createDataFrame(people, "id long, boss long"),
