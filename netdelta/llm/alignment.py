@@ -173,6 +173,15 @@ def align(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(blocks, _BLOCK_SCHEMA)
 
 
+def write_blocks(aligned: DataFrame, path: str) -> None:
+    """Write blocks in row groups of about 16 MB, so that writing and reading hold few of them in memory.
+
+    A row is a whole block of texts.  Its size is checked after every row; by default that begins at 100 rows.
+    """
+    (aligned.write.option("compression", "zstd").option("parquet.block.size", 1 << 24)
+     .option("parquet.page.size.row.check.min", 1).parquet(path))
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """``(doc_id, n_a, n_b, n_groups, n_links, groups, n_best, count_sum)`` per text of written blocks.
 

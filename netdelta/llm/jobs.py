@@ -92,10 +92,10 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Align a byte-level and a piece tokenization of every document and count how often their tokens meet."""
     blocks = new_work_dir(spark, "aligned")
     digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups.cast("binary"), 256))
-    (alignment.align(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
-                     tokenizer_path("piece_bpe_32k.model"))
-     .withColumn("texts", F.transform("texts", lambda t: t.withField("groups", digest(t["groups"]))))
-     .write.option("compression", "zstd").parquet(blocks))
+    aligned = alignment.align(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                              tokenizer_path("piece_bpe_32k.model"))
+    alignment.write_blocks(
+        aligned.withColumn("texts", F.transform("texts", lambda t: t.withField("groups", digest(t["groups"])))), blocks)
     return alignment.count_links(spark.read.parquet(blocks)).withColumnRenamed("groups", "groups_sha256")
 
 

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -152,3 +153,14 @@ def test_alignment_of_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     blocks = alignment.align(docs, *map(tokenizer_path, (BYTE_LEVEL, PIECES))).checkpoint()
     assert alignment.count_links(blocks).count() == 0
+
+
+def test_few_blocks_share_a_row_group(spark, work_dir):
+    """Blocks are large rows: a file of many must not be held in memory as one group."""
+    block = spark.range(40).coalesce(1).selectExpr(
+        "id as block", "transform(sequence(1, 250000), i -> xxhash64(i, id)) as pairs")  # 2 MB that do not compress
+    alignment.write_blocks(block, work_dir)
+    files = spark.read.parquet(work_dir).inputFiles()
+    groups = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in files]
+    assert sum(g.num_rows for g in groups) == 40
+    assert max(g.row_group(i).num_rows for g in groups for i in range(g.num_row_groups)) <= 16
