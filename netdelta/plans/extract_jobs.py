@@ -20,6 +20,11 @@ def _store(spark: SparkSession, t: TableFolder, store_root: str | None, label: s
     return ChangeStore(spark, store_root or new_work_dir(spark, label), base_runs=t.extract_runs)
 
 
+def _chosen(t: TableFolder, entity_id: int | None) -> int:
+    """The table asked for; by default one that can be extracted."""
+    return params.extractable_entity(t.tracked_tables, t.table_keys) if entity_id is None else entity_id
+
+
 def extract_entity(spark: SparkSession, root: str, entity_id: int = params.FOCUS_ENTITY,
                    processed=params.CLOCK, store_root: str | None = None) -> DataFrame:
     t = TableFolder(spark, root)
@@ -28,7 +33,8 @@ def extract_entity(spark: SparkSession, root: str, entity_id: int = params.FOCUS
                                   entity_id, processed)
 
 
-_E = params.FOCUS_ENTITY
+_E = f"""(SELECT entity_id FROM tracked_tables WHERE active AND entity_id IN (SELECT entity_id FROM table_keys)
+      ORDER BY entity_id <> {params.FOCUS_ENTITY}, entity_id LIMIT 1)"""
 EXTRACT_ENTITY_SQL = f"""WITH {VALID_FEED_SQL}, {WATERMARKS_SQL.strip()},
 nc AS ({net_changes_sql(f"(SELECT * FROM dist WHERE entity_id = {_E})",
                         f"(SELECT watermark FROM wm WHERE entity_id = {_E})")})
@@ -100,14 +106,14 @@ SELECT l.entity_id, (SELECT last_run_id + 1 FROM wm WHERE entity_id = {_E}) AS r
 FROM lastc l JOIN keydef USING (entity_id) WHERE l.operation <> 'D'"""
 
 
-def catch_up_extraction(spark: SparkSession, root: str, entity_id: int = params.FOCUS_ENTITY,
+def catch_up_extraction(spark: SparkSession, root: str, entity_id: int | None = None,
                         per_run: int = params.CATCH_UP_VERSIONS, processed=params.CLOCK,
                         store_root: str | None = None) -> DataFrame:
     """Extract an entity in runs of at most ``per_run`` distinct versions until caught up."""
     t = TableFolder(spark, root)
     store = _store(spark, t, store_root, "catch-up")
-    return extract.catch_up_entity(store, t.row_changes, t.tracked_tables, t.table_keys, entity_id,
-                                   per_run, processed)
+    return extract.catch_up_entity(store, t.row_changes, t.tracked_tables, t.table_keys,
+                                   _chosen(t, entity_id), per_run, processed)
 
 
 CATCH_UP_EXTRACTION_SQL = f"""WITH {VALID_FEED_SQL}, {WATERMARKS_SQL.strip()},
