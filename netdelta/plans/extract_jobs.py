@@ -25,12 +25,12 @@ def _chosen(t: TableFolder, entity_id: int | None) -> int:
     return params.extractable_entity(t.tracked_tables, t.table_keys) if entity_id is None else entity_id
 
 
-def extract_entity(spark: SparkSession, root: str, entity_id: int = params.FOCUS_ENTITY,
+def extract_entity(spark: SparkSession, root: str, entity_id: int | None = None,
                    processed=params.CLOCK, store_root: str | None = None) -> DataFrame:
     t = TableFolder(spark, root)
     store = _store(spark, t, store_root, "extract")
     return extract.extract_entity(store, t.row_changes, t.tracked_tables, t.table_keys,
-                                  entity_id, processed)
+                                  _chosen(t, entity_id), processed)
 
 
 _E = f"""(SELECT entity_id FROM tracked_tables WHERE active AND entity_id IN (SELECT entity_id FROM table_keys)
