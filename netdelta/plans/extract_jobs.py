@@ -90,12 +90,12 @@ def pending_changes_all_sources(spark: SparkSession, root: str) -> DataFrame:
 PENDING_CHANGES_ALL_SOURCES_SQL = PENDING_ALL_SQL
 
 
-def reload_entity(spark: SparkSession, root: str, entity_id: int = params.FOCUS_ENTITY,
+def reload_entity(spark: SparkSession, root: str, entity_id: int | None = None,
                   processed=params.CLOCK, store_root: str | None = None) -> DataFrame:
     t = TableFolder(spark, root)
     store = _store(spark, t, store_root, "reload")
     return extract.reload_entity(store, t.row_changes, t.tracked_tables, t.table_keys,
-                                 entity_id, processed)
+                                 _chosen(t, entity_id), processed)
 
 
 RELOAD_ENTITY_SQL = f"""WITH {VALID_FEED_SQL}, {WATERMARKS_SQL.strip()},

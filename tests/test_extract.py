@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from netdelta.functions.clock import boundaries_between
-from netdelta.plans import extract
+from netdelta.plans import extract, extract_jobs
 from netdelta.plans.store import ChangeStore, ReloadRequired
 
-from helpers import as_set, feed, table
+from helpers import as_set, feed, folder, table
 from test_net_changes import HISTORY
 
 P = dt.datetime(2026, 3, 15)
@@ -125,3 +125,16 @@ def test_active_entities_with_expired_history_are_left_out(spark, work_dir):
     assert {r.entity_id for r in store.store_runs().collect()} == {4}
     waiting = extract.entities_to_reload(store, extract.eligible_entities(tracked, keys, store.runs()))
     assert [tuple(r) for r in waiting.collect()] == [(1, 0, 11)]
+
+
+def test_default_table_can_be_extracted(spark, work_dir):
+    """Table 7 is preferred, but here it is switched off; of the others, 1 has no keys."""
+    changes = [(e, 1, None, v, 0, "I") for e in (1, 4, 7, 9) for v in (5, 6)]
+    tables = folder(spark, work_dir, row_changes=feed(spark, changes), table_keys=table(
+        spark, "table_keys", [(e, 1, "Id") for e in (4, 7, 9)]), tracked_tables=table(
+        spark, "tracked_tables", [(e, 1, "T", "S", e != 7) for e in (1, 4, 7, 9)]))
+    assert as_set(extract_jobs.extract_entity(spark, tables), "entity_id", "version") == {(4, 6)}
+    assert as_set(extract_jobs.reload_entity(spark, tables), "entity_id", "version") == {(4, 6)}
+    assert as_set(extract_jobs.catch_up_extraction(spark, tables)) == {(1, 5, 6, 1)}
+    with pytest.raises(extract.EntityNotExtractable):
+        extract_jobs.extract_entity(spark, tables, entity_id=7)
