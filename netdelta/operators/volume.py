@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netdelta.functions.clock import ts_literal
 from netdelta.operators.ordering import top_k_per_group
-from netdelta.sources.feed import KEY_COLUMNS, distinct_changes
+from netdelta.sources.feed import CHANGE_ID, KEY_COLUMNS, distinct_changes
 
 HOUR_MICROS = 3_600_000_000
 
@@ -48,13 +48,11 @@ def commit_sizes(valid: DataFrame, tracked: DataFrame) -> DataFrame:
 def key_change_counts(valid: DataFrame) -> DataFrame:
     """``entity_id, key_1, key_2, changes, last_version`` from distinct changes.
 
-    Each (key, version) pair is counted by distinct ``seq``; partial
+    Copies are dropped where the whole change id brings them together; partial
     aggregation then folds a hot key to one row per task.
     """
-    per_version = (valid.groupBy(*KEY_COLUMNS, "version")
-                   .agg(F.count_distinct("seq").alias("_n")))
-    return per_version.groupBy(*KEY_COLUMNS).agg(
-        F.sum("_n").cast("long").alias("changes"), F.max("version").alias("last_version"))
+    return valid.select(*CHANGE_ID).distinct().groupBy(*KEY_COLUMNS).agg(
+        F.count("seq").alias("changes"), F.max("version").alias("last_version"))
 
 
 def top_changed_keys(valid: DataFrame, k: int = 10) -> DataFrame:
