@@ -4,10 +4,13 @@ import re
 
 from pyspark.sql import functions as F
 
+from netdelta.operators import volume
 from netdelta.operators.netchange import net_changes
 from netdelta.sources.feed import valid_rows
 from netdelta.sources.tables import TableFolder
 
+from helpers import as_set, feed
+
 
 def plan_text(df):
     spark = df.sparkSession
@@ -47,3 +50,10 @@ def test_pending_previews_prune_the_feed(spark, data_root):
     plan = plan_text(extract_jobs.pending_changes(spark, f"{data_root}/sf0.001"))
     pushed = re.search(r"PushedFilters: \[[^\]]*GreaterThan\(version,(\d+)\)", plan)
     assert pushed and "In(entity_id" in plan
+
+
+def test_key_counts_shuffle_changes_once(spark):
+    counts = volume.key_change_counts(feed(spark, [(1, 1, None, 5, 0, "U"), (1, 1, None, 5, 0, "U"), (1, 1, None, 5, 1, "U")]))
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate") == 4  # copies of a change, then changes of a key; each before and after its shuffle
+    assert as_set(counts) == {(1, 1, None, 2, 5)}
