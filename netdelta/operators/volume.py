@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netdelta.functions.clock import ts_literal
+from netdelta.functions.sizing import spread_by_size
 from netdelta.operators.ordering import top_k_per_group
 from netdelta.sources.feed import CHANGE_ID, KEY_COLUMNS, distinct_changes
 
@@ -48,10 +49,10 @@ def commit_sizes(valid: DataFrame, tracked: DataFrame) -> DataFrame:
 def key_change_counts(valid: DataFrame) -> DataFrame:
     """``entity_id, key_1, key_2, changes, last_version`` from distinct changes.
 
-    Copies are dropped where the whole change id brings them together; partial
-    aggregation then folds a hot key to one row per task.
+    Copies are dropped where the whole change id brings them together, in partitions
+    whose number follows the size of the feed; partial aggregation then folds a hot key to one row per task.
     """
-    return valid.select(*CHANGE_ID).distinct().groupBy(*KEY_COLUMNS).agg(
+    return spread_by_size(valid.select(*CHANGE_ID), *CHANGE_ID).distinct().groupBy(*KEY_COLUMNS).agg(
         F.count("seq").alias("changes"), F.max("version").alias("last_version"))
 
 

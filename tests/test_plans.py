@@ -57,3 +57,12 @@ def test_key_counts_shuffle_changes_once(spark):
     plan = counts._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("HashAggregate") == 4  # copies of a change, then changes of a key; each before and after its shuffle
     assert as_set(counts) == {(1, 1, None, 2, 5)}
+
+
+def test_partitions_of_change_counts_follow_the_feed(spark):
+    def partitions(pieces):
+        rows = spark.range(0, 200, 1, pieces).selectExpr(
+            "id % 3 as entity_id", "id as key_1", "cast(null as string) as key_2", "id as version", "0L as seq")
+        plan = volume.key_change_counts(rows)._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan).group(1))
+    assert partitions(40) == 10 * partitions(4)
