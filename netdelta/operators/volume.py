@@ -15,16 +15,20 @@ from netdelta.sources.feed import CHANGE_ID, KEY_COLUMNS, distinct_changes
 HOUR_MICROS = 3_600_000_000
 
 
-def hourly_change_volume(valid: DataFrame) -> DataFrame:
+def hourly_change_volume(valid: DataFrame, distinct: bool = False) -> DataFrame:
     """Distinct changes per entity and commit hour, by operation, and keys touched.
 
     The rows are hash partitioned once on ``(entity_id, hour, key)``: the
     de-duplication, the per-key count and the per-hour sum all run on that
     partitioning, and an hour slice bounds how much of a hot key one task sees.
+    ``distinct`` rows, a table scan without repeats, are counted as they are, in
+    partitions whose number follows the size of the table.
     """
     rows = valid.withColumn("hour", F.date_trunc("hour", "commit_ts").cast("timestamp_ntz"))
-    changes = distinct_changes(rows, cluster_by=["entity_id", "hour", "key_1", "key_2"])
-    per_key = changes.groupBy("entity_id", "hour", "key_1", "key_2").agg(
+    slices = ["entity_id", "hour", "key_1", "key_2"]
+    changes = (spread_by_size(rows.select(*slices, "operation"), *slices) if distinct
+               else distinct_changes(rows, cluster_by=slices))
+    per_key = changes.groupBy(*slices).agg(
         *[F.count(F.when(F.col("operation") == op, 1)).alias(n)
           for op, n in (("I", "inserts"), ("U", "updates"), ("D", "deletes"))])
     return per_key.groupBy("entity_id", "hour").agg(

@@ -220,7 +220,7 @@ def stream_change_counts(stream: DataFrame, store: ChangeStore, checkpoint: str)
         rows = valid_rows(batch).withColumn(
             "hour", F.date_trunc("hour", "commit_ts").cast("timestamp_ntz"))
         fresh = distinct_changes(rows).select(*[f.name for f in SEEN_SCHEMA.fields])
-        batch_hours = [r[0] for r in fresh.select("hour").distinct().collect()]
+        batch_hours = [r[0] for r in rows.select("hour").distinct().collect()]
         if not batch_hours:
             return
         seen = store.read("seen_changes", SEEN_SCHEMA).filter(F.col("hour").isin(batch_hours))
@@ -230,7 +230,7 @@ def stream_change_counts(stream: DataFrame, store: ChangeStore, checkpoint: str)
             .parquet(store.path("seen_changes"))
         # A replayed batch may find its rows appended but not counted, so all its hours are recounted.
         touched = store.read("seen_changes", SEEN_SCHEMA).filter(F.col("hour").isin(batch_hours))
-        counts = hourly_change_volume(touched.drop("hour").withColumn("context", F.lit(None).cast("binary")))
+        counts = hourly_change_volume(touched, distinct=True)
         clustered_for_write(counts, "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("hour").parquet(store.path("hourly_counts"))
 

@@ -66,3 +66,16 @@ def test_partitions_of_change_counts_follow_the_feed(spark):
         plan = volume.key_change_counts(rows)._jdf.queryExecution().executedPlan().toString()
         return int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan).group(1))
     assert partitions(40) == 10 * partitions(4)
+
+
+def test_partitions_of_recounted_hours_follow_the_table(spark):
+    def counted(pieces):
+        rows = spark.range(0, 200, 1, pieces).selectExpr(
+            "id % 3 as entity_id", "id % 50 as key_1", "cast(null as string) as key_2", "id as version", "0L as seq",
+            "if(id % 5 = 0, 'I', 'U') as operation", "timestamp_ntz'2026-03-01' + make_dt_interval(0, id % 4) as commit_ts",
+            "timestamp_ntz'2026-03-02' as ingested_at")
+        counts = volume.hourly_change_volume(rows, distinct=True)
+        assert as_set(counts) == as_set(volume.hourly_change_volume(rows)) and counts.count() == 12
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        return int(re.search(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan).group(1))
+    assert counted(40) == 10 * counted(4)
