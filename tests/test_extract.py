@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netdelta.functions.clock import boundaries_between
-from netdelta.plans import extract, extract_jobs
+from netdelta.plans import extract, extract_jobs, params
 from netdelta.plans.store import ChangeStore, ReloadRequired
 
 from helpers import as_set, feed, folder, table
@@ -138,3 +138,12 @@ def test_default_table_can_be_extracted(spark, work_dir):
     assert as_set(extract_jobs.catch_up_extraction(spark, tables)) == {(1, 5, 6, 1)}
     with pytest.raises(extract.EntityNotExtractable):
         extract_jobs.extract_entity(spark, tables, entity_id=7)
+
+
+@pytest.mark.parametrize("active, keyed", [(False, True), (True, False)])
+def test_default_table_is_one_that_can_be_extracted(spark, active, keyed):
+    focus = params.FOCUS_ENTITY
+    tracked = table(spark, "tracked_tables", [(focus, 1, "A", "S", active), (focus + 1, 1, "B", "S", False),
+                                              (focus + 2, 1, "C", "S", True), (focus + 3, 1, "D", "S", True)])
+    keys = table(spark, "table_keys", [(focus + n, 1, "Id") for n in range(0 if keyed else 1, 4)])
+    assert params.extractable_entity(tracked, keys) == focus + 2
